@@ -10,6 +10,7 @@ do not need them, so only the few affected rows cost Python time.
 from __future__ import annotations
 
 import codecs
+import unicodedata
 import gzip
 import zlib
 
@@ -83,3 +84,9 @@ def line_starts(lengths: pa.Array) -> pa.Array:
     if isinstance(lengths, pa.ChunkedArray):
         lengths = lengths.combine_chunks()
     return exclusive_prefix_sums(lengths)
+
+
+@F.pandas_udf(T.StringType())
+def nfc(text: pd.Series) -> pd.Series:
+    """Unicode canonical composition (NFC) of each value; null stays null."""
+    return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

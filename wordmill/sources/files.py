@@ -41,7 +41,13 @@ VERSION_ORDER = ("batch", "delivered_at", "file_id")
 
 def latest_per_path(files: DataFrame, order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """One row per path: the row that is greatest by ``order`` (all descending)."""
-    w = Window.partitionBy("path").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return latest_per_path_within(files, None, order)
+
+
+def latest_per_path_within(files: DataFrame, group: str | None, order: tuple[str, ...]) -> DataFrame:
+    """One row per path (and ``group`` value, when given): the greatest by ``order``, descending."""
+    keys = ["path"] + ([group] if group else [])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return files.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
