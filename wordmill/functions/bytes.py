@@ -49,12 +49,22 @@ def decode_per_byte(data: bytes | None) -> str | None:
     return data.decode("utf-8", _PER_BYTE)
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Gzip-decompresses each value; null for null input and for broken streams."""
+def _gunzip(content: pd.Series) -> pd.Series:
     return content.map(gunzip_or_none)
 
 
+# Marked nondeterministic only so that the optimizer never copies the call
+# into a pushed-down filter: each value is decompressed exactly once.
+gunzip = F.pandas_udf(_gunzip, T.BinaryType()).asNondeterministic()
+gunzip.__doc__ = "Gzip-decompresses each value; null for null input and for broken streams."
+
+
+@F.pandas_udf(T.BooleanType())
+def gzip_complete(content: pd.Series) -> pd.Series:
+    """True when a value is one or more complete gzip members; null stays null."""
+    return content.map(lambda b: None if b is None else gunzip_or_none(b) is not None)
+
+
 @F.pandas_udf(T.StringType())
 def utf8_per_byte(content: pd.Series) -> pd.Series:
     """UTF-8 decodes each value, one U+FFFD per invalid byte; null stays null."""

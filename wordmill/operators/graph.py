@@ -53,30 +53,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return named.select("node", "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank over an undirected weighted graph, to convergence.
 
     ``edges`` has ``src``, ``dst`` and ``w`` with both directions present.
     score(a) = (1 - d) / N + d * sum_b w(a, b) / W(b) * score(b), where W(b)
     is b's total edge weight. Every node has at least one edge, so no mass
-    is lost. Stops when the L1 change falls below ``tol``.
+    is lost. Edges are stored hash-partitioned by source and scores by node
+    with the same partition count, so each round shuffles only the summed
+    flows. Each round's scores carry the previous ones and are checkpointed,
+    so the L1 change is summed from the stored round itself and the lineage
+    never grows; the loop stops when the change falls below ``tol``.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("share")).checkpoint()
-    nodes = out_weight.select(F.col("src").alias("node"))
+    norm = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("share"))
+    norm = norm.repartition(parts, "src").checkpoint()
+    nodes = out_weight.select(F.col("src").alias("node"), "_W")
     n = nodes.count()
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    total = nodes.select(F.sum("_W")).first()[0]
+    # Start from the fixed point without teleportation (weight share) blended
+    # with the uniform teleport term: far closer to the answer than uniform.
+    start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_W") / F.lit(total)
+    scores = nodes.select("node", start.alias("score")).repartition(parts, "node").checkpoint()
     for _ in range(MAX_ROUNDS):
         flow = norm.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("share") * F.col("score")).alias("_in")
         )
-        nxt = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
-        ).checkpoint()
-        delta = nxt.join(scores.withColumnRenamed("score", "_old"), "node").select(
-            F.sum(F.abs(F.col("score") - F.col("_old")))
-        ).first()[0]
-        scores = nxt
-        if delta is not None and delta < tol:
+        nxt = scores.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node",
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+            F.col("score").alias("_old"),
+        )
+        nxt = nxt.repartition(parts, "node").checkpoint()
+        delta = nxt.select(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+        scores = nxt.select("node", "score")
+        if delta is None or delta < tol:
             break
     return scores

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions import bytes as B
+from wordmill import workspace
 from wordmill.functions.text import (
     TOKEN_PATTERN,
+    is_hidden_name,
     base_name,
     directory,
     raw_lines,
@@ -22,10 +24,29 @@ from wordmill.functions.text import (
 )
 from wordmill.operators.text import word_count
 from wordmill.plans.corpus import corpus_occurrences, corpus_of, corpus_word_counts
+from wordmill.sinks.snapshots import SnapshotTable
 from wordmill.sources import files
 from wordmill.sources.tables import load
 
 
+# SQL over table text_files: current delivery per path with delivery and content counts.
+CURRENT_VERSIONS_SQL = """
+SELECT path, arg_max(file_id, (batch, delivered_at, file_id)) AS file_id,
+       max(batch) AS batch, arg_max(delivered_at, (batch, delivered_at, file_id)) AS delivered_at,
+       count(*) AS n_deliveries,
+       count(DISTINCT content) + max(CASE WHEN content IS NULL THEN 1 ELSE 0 END) AS n_versions
+FROM text_files GROUP BY path
+"""
+
+# SQL over table text_files: repeated deliveries of the same bytes in one batch.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT path, batch, count(*) AS n_copies, arg_min(file_id, (delivered_at, file_id)) AS first_file_id,
+       list_sort(list(file_id)) AS file_ids
+FROM text_files WHERE content IS NOT NULL
+GROUP BY path, batch, content HAVING count(*) >= 2
+"""
+
+
 def _ranked(df: DataFrame, n: int, by: tuple[str, ...] = (), rank_col: str = "rank") -> DataFrame:
     """First ``n`` rows by cnt descending then word ascending, per ``by`` group, numbered from 1."""
     order = [F.col("cnt").desc(), F.col("word").asc()]
@@ -88,6 +109,46 @@ def base_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_deliveries(text_files: DataFrame) -> DataFrame:
+    """Every delivery with status 'ok' or 'quarantined' and the first reason that applies.
+
+    Reasons in order: unreadable (null content), hidden (base name starts
+    with '_' or '.'), truncated (byte length differs from size_bytes),
+    corrupt_gzip ('.gz' path that is not a complete gzip stream), duplicate
+    (an earlier delivery of the same path, batch and bytes). Bytes are
+    compared by SHA-256 digest; only '.gz' rows are handed to the gzip check.
+    """
+    content = F.col("content")
+    is_gz = F.col("path").endswith(".gz")
+    w = Window.partitionBy("path", "batch", "_digest").orderBy("delivered_at", "file_id")
+    checked = (
+        text_files.withColumn("_digest", F.sha2(content, 256))
+        .withColumn("_copy", F.when(content.isNotNull(), F.row_number().over(w)))
+        .withColumn("_gz_ok", B.gzip_complete(F.when(is_gz & content.isNotNull(), content)))
+    )
+    reason = (
+        F.when(content.isNull(), F.lit("unreadable"))
+        .when(is_hidden_name("path"), F.lit("hidden"))
+        .when(F.octet_length(content) != F.col("size_bytes"), F.lit("truncated"))
+        .when(is_gz & ~F.col("_gz_ok"), F.lit("corrupt_gzip"))
+        .when(F.col("_copy") > 1, F.lit("duplicate"))
+    )
+    status = F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+    return checked.select("file_id", "path", status.alias("status"), reason.alias("reason"))
+
+
+def file_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates every delivery and writes the accepted and the quarantined rows as two tables."""
+    accepted = SnapshotTable(spark, workspace.new_dir(spark, "accepted_deliveries"))
+    quarantined = SnapshotTable(spark, workspace.new_dir(spark, "quarantined_deliveries"))
+    tf = load(spark, data_dir, "text_files")
+    result = validate_deliveries(tf).checkpoint()
+    full = tf.join(result, ["file_id", "path"])
+    accepted.write(full.where(F.col("status") == "ok").drop("status", "reason"))
+    quarantined.write(full.where(F.col("status") == "quarantined").drop("status"))
+    return result
+
+
 # ------------------------------------------------------------------ per file
 
 
@@ -106,11 +167,16 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Computed inside each file's row with array functions: no shuffle.
     """
     c = corpus_of(spark, data_dir)
-    lines = F.transform(raw_lines("text"), strip_terminator)
-    toks = tokens("text")
-    return c.select(
+    staged = c.select(
         "path",
         F.octet_length("data").cast("bigint").alias("n_bytes"),
+        F.transform(raw_lines("text"), strip_terminator).alias("_lines"),
+        tokens("text").alias("_toks"),
+    )
+    lines, toks = F.col("_lines"), F.col("_toks")
+    return staged.select(
+        "path",
+        "n_bytes",
         F.size(lines).cast("bigint").alias("n_lines"),
         F.size(F.filter(lines, lambda ln: ~ln.rlike(TOKEN_PATTERN))).cast("bigint").alias("n_blank"),
         F.size(toks).cast("bigint").alias("n_tokens"),
@@ -222,10 +288,10 @@ def vocabulary_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each ordered pair of adjacent tokens within a line."""
     lines = files.lines(corpus_of(spark, data_dir), with_offsets=False)
-    t = tokens("line")
-    n = F.size(t)
+    toks = lines.select(tokens("line").alias("_t")).where(F.size("_t") >= 2)
+    t, n = F.col("_t"), F.size("_t")
     pairs = F.arrays_zip(F.slice(t, 1, n - 1).alias("first"), F.slice(t, 2, n - 1).alias("second"))
-    exploded = lines.where(n >= 2).select(F.explode(pairs).alias("p")).select("p.first", "p.second")
+    exploded = toks.select(F.explode(pairs).alias("p")).select("p.first", "p.second")
     return word_count(exploded, by=("first", "second"))
 
 
@@ -267,3 +333,13 @@ def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.groupBy(F.length("word").cast("int").alias("length")).agg(
         F.count(F.lit(1)).alias("n_words"), F.sum("cnt").alias("n_tokens")
     )
+
+
+def approx_file_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.5, 0.9 and 0.99 quantiles of tokens per corpus file (rank error at most 1e-4 N)."""
+    per_file = corpus_of(spark, data_dir).select(F.size(tokens("text")).alias("n_tokens"))
+    probs = [0.5, 0.9, 0.99]
+    q = per_file.agg(F.percentile_approx("n_tokens", probs, 10000).alias("_q"))
+    return q.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("value"))).alias("r")
+    ).select(F.col("r.p").alias("p"), F.col("r.value").cast("bigint").alias("value"))

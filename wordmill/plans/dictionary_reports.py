@@ -7,11 +7,74 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import dictionary_target, first_space_key, first_space_value, list_items, trim_c0
 from wordmill.operators.dictionary import dictionary_pairs, merge_translations
+from wordmill.plans.dictionary import KEY_VALUE_SQL, PAIRS_SQL
 from wordmill.operators.graph import connected_components
 from wordmill.plans.corpus import corpus_of, corpus_word_counts
 from wordmill.plans.corpus_reports import _ranked, word_count_by_lang_df
 from wordmill.sources.tables import load
 
+# SQL over table dict_lines: per-headword profile.
+HEADWORD_STATS_SQL = f"""
+SELECT headword, count(DISTINCT (source, line_offset)) AS n_lines, count(*) AS n_items,
+       count(DISTINCT translation) AS n_distinct, count(DISTINCT source) AS n_volumes,
+       list_sort(list(DISTINCT target)) AS targets
+FROM ({PAIRS_SQL}) GROUP BY headword
+"""
+
+# SQL over table dict_lines: pairs listed twice or more.
+DUPLICATE_TRANSLATIONS_SQL = f"""
+SELECT headword, translation, count(*) AS n FROM ({PAIRS_SQL}) GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# SQL over table dict_lines: the dictionary inverted per (target, translation).
+REVERSE_DICTIONARY_SQL = f"""
+SELECT target, translation, list_sort(list(DISTINCT headword)) AS headwords,
+       count(DISTINCT headword) AS n_headwords, count(*) AS n_pairs
+FROM ({PAIRS_SQL}) GROUP BY ALL
+"""
+
+# SQL over table dict_lines: per-target coverage and headwords present in every target.
+TARGET_COVERAGE_SQL = f"""
+WITH p AS ({PAIRS_SQL}),
+shared AS (SELECT headword FROM p GROUP BY headword
+           HAVING count(DISTINCT target) = (SELECT count(DISTINCT target) FROM p))
+SELECT target, count(DISTINCT headword) AS n_headwords, count(*) AS n_pairs,
+       count(DISTINCT translation) AS n_translations,
+       count(DISTINCT CASE WHEN headword IN (SELECT headword FROM shared) THEN headword END) AS n_shared
+FROM p GROUP BY target
+"""
+
+# SQL over table dict_lines: lines with a problem, first that applies.
+BAD_LINES_SQL = f"""
+WITH items AS (
+  SELECT source, line_offset,
+         list_transform(string_split(value, ','), lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS parts,
+         key
+  FROM ({KEY_VALUE_SQL}))
+SELECT d.source, d.line_offset, d.line,
+       CASE WHEN starts_with(d.line, ' ') THEN 'empty_headword'
+            WHEN len(list_filter(parts, lambda x: x <> '')) = 0 THEN 'no_items'
+            WHEN strpos(key, chr(9)) > 0 THEN 'tab_in_headword'
+            WHEN len(list_filter(parts, lambda x: x = '')) > 0 THEN 'empty_items' END AS problem
+FROM dict_lines d JOIN items USING (source, line_offset)
+WHERE problem IS NOT NULL
+"""
+
+# SQL over table dict_lines: per-volume profile.
+VOLUME_STATS_SQL = f"""
+WITH items AS (
+  SELECT source, line_offset, line, key,
+         list_transform(string_split(value, ','), lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS parts
+  FROM ({KEY_VALUE_SQL}) JOIN dict_lines USING (source, line_offset))
+SELECT source, count(*) AS n_lines,
+       sum(len(list_filter(parts, lambda x: x <> '')))::BIGINT AS n_pairs,
+       count(DISTINCT CASE WHEN len(list_filter(parts, lambda x: x <> '')) > 0 THEN key END) AS n_headwords,
+       sum(len(list_filter(parts, lambda x: x = '')))::BIGINT AS n_dropped,
+       max(line_offset + octet_length(encode(line)) + 1) AS bytes
+FROM items GROUP BY source
+"""
+
+
 def pairs_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary_pairs(load(spark, data_dir, "dict_lines"))
 

@@ -15,24 +15,27 @@ from wordmill.sinks.text import write_kv_text
 from wordmill.sources.logs import distinct_lines
 from wordmill.sources.tables import load
 
+# The token pattern as written in SQL text (regex escapes for the separators).
+TOKEN_SQL = r"[^ \t\n\r\f]+"
+
 # SQL over table log_lines: token occurrences of every row, repeats included.
-TOKENIZE_SQL = """
-SELECT path, line_offset, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word
+TOKENIZE_SQL = f"""
+SELECT path, line_offset, unnest(regexp_extract_all(line, '{TOKEN_SQL}')) AS word
 FROM log_lines
 """
 
 # SQL over table log_lines: occurrences of each token over every row.
-WORD_COUNT_SQL = """
+WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS cnt
-FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM log_lines)
+FROM (SELECT unnest(regexp_extract_all(line, '{TOKEN_SQL}')) AS word FROM log_lines)
 GROUP BY word
 """
 
 # SQL over table log_lines: one kept row per (path, line_offset).
 DISTINCT_LINES_SQL = """
 SELECT path, line_offset,
-       arg_min(line, (received_at, line)) AS line,
-       arg_min(written_at, (received_at, line)) AS written_at,
+       arg_min_null(line, (received_at, line)) AS line,
+       arg_min_null(written_at, (received_at, line)) AS written_at,
        min(received_at) AS received_at,
        count(*) AS n_copies
 FROM log_lines GROUP BY path, line_offset
@@ -41,17 +44,26 @@ FROM log_lines GROUP BY path, line_offset
 # SQL over table log_lines: token counts over distinct lines.
 LOG_WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS cnt
-FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({DISTINCT_LINES_SQL}))
+FROM (SELECT unnest(regexp_extract_all(line, '{TOKEN_SQL}')) AS word FROM ({DISTINCT_LINES_SQL}))
 GROUP BY word
 """
 
 # SQL over table log_lines: token counts per path over distinct lines.
 WORD_COUNT_BY_PATH_SQL = f"""
 SELECT path, word, count(*) AS cnt
-FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({DISTINCT_LINES_SQL}))
+FROM (SELECT path, unnest(regexp_extract_all(line, '{TOKEN_SQL}')) AS word FROM ({DISTINCT_LINES_SQL}))
 GROUP BY path, word
 """
 
+# SQL over table log_lines: positional index of distinct lines per (word, path).
+LOG_INDEX_SQL = f"""
+SELECT word || '#2~v&8Z#' || path AS row_key, word, path,
+       list_sort(list({{'line_offset': line_offset, 'token_pos': token_pos}})) AS postings, count(*) AS n_postings
+FROM (SELECT path, line_offset, unnest(t) AS word, (generate_subscripts(t, 1) - 1)::BIGINT AS token_pos
+      FROM (SELECT path, line_offset, regexp_extract_all(line, '{TOKEN_SQL}') AS t FROM ({DISTINCT_LINES_SQL})))
+GROUP BY word, path
+"""
+
 
 def log_tokens(log_lines: DataFrame) -> DataFrame:
     return tokenize(log_lines, keep=("path", "line_offset"))

@@ -39,10 +39,11 @@ def phrase_search(corpus: DataFrame, phrase: str) -> DataFrame:
         raise ValueError("a phrase needs at least two tokens")
     k = len(query)
     lines = files.lines(corpus).where(F.instr("line", query[0]) > 0)
-    t = tokens("line")
+    toks = lines.select("path", "line_offset", tokens("line").alias("_t")).where(F.size("_t") >= k)
+    t = F.col("_t")
     want = F.array(*[F.lit(q) for q in query])
     starts = F.filter(F.sequence(F.lit(0), F.size(t) - k), lambda p: F.slice(t, p + 1, k) == want)
-    hits = lines.where(F.size(t) >= k).select("path", "line_offset", F.explode(starts).alias("token_pos"))
+    hits = toks.select("path", "line_offset", F.explode(starts).alias("token_pos"))
     return hits.select("path", "line_offset", F.col("token_pos").cast("bigint").alias("token_pos"))
 
 
