@@ -145,3 +145,48 @@ def dictionary_pairs(data_dir: str):
         target = m.group(1) if m else ""
         for i, it in enumerate(items):
             yield r["source"], r["line_offset"], i, key, it, target
+
+
+def lines_of(data: bytes) -> list[str]:
+    return [t for _, t in split_lines(data)]
+
+
+def per_file_counts(docs) -> dict[tuple[str, str], int]:
+    c = Counter()
+    for r, data in docs:
+        for w in TOKEN.findall(decode(data)):
+            c[(r["path"], w)] += 1
+    return dict(c)
+
+
+def ranked(items, n):
+    """(word, cnt) pairs ordered by cnt descending then word bytes, first n, numbered."""
+    top = sorted(items, key=lambda x: (-x[1], x[0].encode("utf-8")))[:n]
+    return [(i + 1, w, c) for i, (w, c) in enumerate(top)]
+
+
+def batch_index(files: list[dict], batch: int) -> dict[tuple[str, str], list[tuple[int, int]]]:
+    docs = [(r, d) for r in per_batch(files, batch) if (d := readable_bytes(r)) is not None]
+    return index(docs)
+
+
+def upserted_index(files: list[dict]) -> dict[tuple[str, str], tuple[list, int]]:
+    table = {k: (v, 1) for k, v in batch_index(files, 1).items()}
+    for b in (2, 3):
+        for k, v in batch_index(files, b).items():
+            table[k] = (v, b)
+    return table
+
+
+def imported_index(data_dir: str) -> dict[str, dict]:
+    newest: dict[str, dict] = {}
+    for r in rows(data_dir, "index_rows"):
+        cur = newest.get(r["row_key"])
+        if cur is None or r["written_at"] > cur["written_at"]:
+            newest[r["row_key"]] = r
+    out = {}
+    for k, r in newest.items():
+        fname = r["filename"] if r["filename"] is not None else k.split("#2~v&8Z#", 1)[1]
+        posts = sorted((p["line_offset"], p["token_pos"]) for p in r["postings"])
+        out[k] = {"word": r["word"], "filename": fname, "postings": posts}
+    return out
