@@ -47,6 +47,16 @@ class SnapshotTable:
         root = jvm.org.apache.hadoop.fs.Path(self.location)
         return root, root.getFileSystem(conf), jvm
 
+    def _version_dirs(self):
+        root, fs, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        return [(s, _VERSION_DIR.match(s.getPath().getName())) for s in fs.listStatus(root) if s.isDirectory()]
+
+    def highest_attempted(self) -> int:
+        """Highest version number of any folder, committed or not (0 when none)."""
+        return max((int(m.group(1)) for _, m in self._version_dirs() if m), default=0)
+
     def committed(self) -> list[Snapshot]:
         """Committed versions, oldest first."""
         root, fs, jvm = self._fs()
@@ -83,10 +93,15 @@ class SnapshotTable:
         return self.spark.read.parquet(snap.path)
 
     def write(self, df: DataFrame, version: int | None = None) -> Snapshot:
-        """Writes ``df`` as a new version (next number by default) and returns it once committed."""
+        """Writes ``df`` as a new version and returns it once committed.
+
+        By default the version number is one more than any folder present,
+        committed or abandoned, so a new write never shares a number with a
+        failed one. An explicit ``version`` is for writers that are
+        deterministic per version (a rerun writes the same rows).
+        """
         if version is None:
-            last = self.latest()
-            version = (last.version + 1) if last else 1
+            version = self.highest_attempted() + 1
         path = f"{self.location}/v{version:09d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return Snapshot(version, path)

@@ -75,9 +75,10 @@ def decode(files: DataFrame, path_col: str = "path", content_col: str = "content
         "data", F.when(is_gz, B.gunzip(F.when(is_gz, content))).otherwise(content)
     ).where(F.col("data").isNotNull())
     as_string = F.col("data").cast("string")
-    valid = F.is_valid_utf8(as_string)
+    flagged = with_data.withColumn("utf8_valid", F.is_valid_utf8(as_string))
+    valid = F.col("utf8_valid")
     text = F.when(valid, as_string).otherwise(B.utf8_per_byte(F.when(~valid, F.col("data"))))
-    return with_data.withColumn("text", F.regexp_replace(text, "^" + BYTE_ORDER_MARK, ""))
+    return flagged.withColumn("text", F.regexp_replace(text, "^" + BYTE_ORDER_MARK, ""))
 
 
 def corpus(text_files: DataFrame) -> DataFrame:
@@ -92,13 +93,22 @@ def lines(decoded: DataFrame, with_offsets: bool = True, keep: tuple[str, ...] =
     """
     cols = [F.col("path"), base_name("path").alias("filename"), *[F.col(c) for c in keep]]
     if with_offsets:
-        byte_view = F.decode(F.col("data"), "ISO-8859-1")
-        starts = B.line_starts(F.transform(raw_lines(byte_view), lambda x: F.length(x)))
-        exploded = decoded.select(
-            *cols, F.posexplode(F.arrays_zip(raw_lines("text").alias("line"), starts.alias("line_offset"))).alias("line_no", "l")
+        staged = decoded.select(*cols, raw_lines("text").alias("_raw"), "data", "utf8_valid")
+        names = [c for c in staged.columns if c not in ("_raw", "data", "utf8_valid")]
+        # Byte length of every line with its terminator. Valid UTF-8 measures
+        # the decoded line (plus the three BOM bytes before the first line);
+        # otherwise the bytes are viewed one character per byte.
+        has_bom = F.substring("data", 1, 3) == F.lit(bytearray(b"\xef\xbb\xbf"))
+        from_text = F.transform(
+            "_raw", lambda x, i: F.octet_length(x) + F.when((i == 0) & has_bom, F.lit(3)).otherwise(F.lit(0))
+        )
+        from_bytes = F.transform(raw_lines(F.decode(F.col("data"), "ISO-8859-1")), lambda x: F.length(x))
+        starts = B.line_starts(F.when(F.col("utf8_valid"), from_text).otherwise(from_bytes))
+        exploded = staged.select(
+            *names, F.posexplode(F.arrays_zip(F.col("_raw").alias("line"), starts.alias("line_offset"))).alias("line_no", "l")
         ).where(F.col("l.line").isNotNull())
         return exploded.select(
-            *[c for c in exploded.columns if c not in ("line_no", "l")],
+            *names,
             F.col("line_no"),
             F.col("l.line_offset").alias("line_offset"),
             strip_terminator("l.line").alias("line"),
