@@ -49,14 +49,18 @@ def decode_per_byte(data: bytes | None) -> str | None:
     return data.decode("utf-8", _PER_BYTE)
 
 
+@F.pandas_udf(T.BinaryType())
 def _gunzip(content: pd.Series) -> pd.Series:
     return content.map(gunzip_or_none)
 
 
-# Marked nondeterministic only so that the optimizer never copies the call
-# into a pushed-down filter: each value is decompressed exactly once.
-gunzip = F.pandas_udf(_gunzip, T.BinaryType()).asNondeterministic()
-gunzip.__doc__ = "Gzip-decompresses each value; null for null input and for broken streams."
+def gunzip(content):
+    """Gzip-decompresses each value; null for null input and for broken streams.
+
+    Marked nondeterministic only so that the optimizer never copies the call
+    into a pushed-down filter: each value is decompressed exactly once.
+    """
+    return _gunzip.asNondeterministic()(content)
 
 
 @F.pandas_udf(T.BooleanType())
