@@ -230,3 +230,45 @@ def translation_closure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component.term").alias("component_term"),
         "size",
     )
+
+
+SUGGESTIONS_PER_LANGUAGE = 3
+
+
+def translation_suggestions(spark: SparkSession, data_dir: str, per_language: int = SUGGESTIONS_PER_LANGUAGE) -> DataFrame:
+    """Candidate translations for the frequent qaa words that have no dictionary entry.
+
+    For each such word w and each other file language X, every word t of the
+    X files containing w is a candidate; its score is the Jaccard overlap of
+    the sets of X files containing w and containing t. The best
+    ``per_language`` candidates seen in at least two shared files are kept,
+    ranked by score, then shared files, then t. The word set is the hundred
+    most frequent untranslated words, so it is broadcast by construction.
+    """
+    from pyspark.sql import Window
+
+    from wordmill.plans.corpus_reports import word_count_per_file_df
+
+    corpus = corpus_of(spark, data_dir)
+    wanted = untranslated_frequent_words(spark, data_dir).select(F.col("word").alias("w"))
+    labelled = corpus.where(F.col("lang").isNotNull() & (F.col("lang") != "qaa"))
+    per_file = word_count_per_file_df(labelled).select("path", "word").join(labelled.select("path", "lang"), "path")
+    holders = per_file.join(F.broadcast(wanted), per_file["word"] == wanted["w"]).select("path", "lang", "w")
+    n_w = holders.groupBy("lang", "w").agg(F.count(F.lit(1)).alias("n_w"))
+    df_t = per_file.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n_t"))
+    shared = (
+        holders.join(per_file, ["path", "lang"])
+        .where(F.col("word") != F.col("w"))
+        .groupBy("lang", "w", "word")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= 2)
+    )
+    scored = shared.join(n_w, ["lang", "w"]).join(df_t, ["lang", "word"])
+    score = F.col("shared") / (F.col("n_w") + F.col("n_t") - F.col("shared"))
+    ranked = scored.withColumn("score", score).withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("w", "lang").orderBy(F.col("score").desc(), F.col("shared").desc(), F.col("word"))),
+    )
+    return ranked.where(F.col("rank") <= per_language).select(
+        F.col("w").alias("word"), "lang", F.col("word").alias("suggestion"), "score", "shared", F.col("rank").cast("int").alias("rank")
+    )
