@@ -108,6 +108,7 @@ def test_hidden_empty_gzip_and_invalid_bytes(spark, tmp_path):
             ".hidden": "h2",
             "sub/in.txt": "h3",
             "z.txt.gz": gzip.compress(b"g h\ni\n"),
+            # made up for the test: invalid UTF-8 bytes 0xFF and 0xFE
             "bad.txt": bytes([0x61, 0xFF, 0x20, 0x61, 0xFE, 0x0A, 0x62, 0x0A]),
         },
     )
@@ -142,7 +143,8 @@ def test_failed_write_leaves_previous_version_readable(spark, tmp_path):
     location = str(tmp_path / "t")
     table = SnapshotTable(spark, location)
     table.write(spark.range(3))
-    # a stopped writer leaves a version folder without its commit marker
+    # made up for the test: a stopped writer leaves a version folder with a
+    # partial file and no commit marker
     os.makedirs(os.path.join(location, "v000000002-deadbeef"))
     with open(os.path.join(location, "v000000002-deadbeef", "part-00000.parquet"), "wb") as f:
         f.write(b"partial")

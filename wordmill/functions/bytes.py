@@ -58,7 +58,7 @@ def gunzip(content):
     """Gzip-decompresses each value; null for null input and for broken streams.
 
     Marked nondeterministic only so that the optimizer never copies the call
-    into a pushed-down filter: each value is decompressed exactly once.
+    into a pushed-down filter: each value is decompressed once.
     """
     return _gunzip.asNondeterministic()(content)
 

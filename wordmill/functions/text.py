@@ -71,16 +71,16 @@ def trim_c0(item: Column | str) -> Column:
     return F.btrim(col_of(item), F.lit(C0_AND_SPACE))
 
 
-def first_space_key(line: Column | str) -> Column:
-    """Text before the first space (U+0020), or the whole line when it has none."""
-    return F.substring_index(col_of(line), " ", 1)
+def first_space_key(line: Column | str, sep: str = " ") -> Column:
+    """Text before the first ``sep`` (a space by default), or the whole line when it has none."""
+    return F.substring_index(col_of(line), sep, 1)
 
 
-def first_space_value(line: Column | str) -> Column:
-    """Text after the first space, or '' when the line has none."""
+def first_space_value(line: Column | str, sep: str = " ") -> Column:
+    """Text after the first ``sep``, or '' when the line has none."""
     ln = col_of(line)
-    pos = F.instr(ln, " ")
-    return F.when(pos > 0, ln.substr(pos + 1, F.lit(2147483647))).otherwise(F.lit(""))
+    pos = F.instr(ln, sep)
+    return F.when(pos > 0, ln.substr(pos + len(sep), F.lit(2147483647))).otherwise(F.lit(""))
 
 
 def list_items(value: Column | str, sep: str = ",") -> Column:

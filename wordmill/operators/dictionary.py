@@ -20,14 +20,14 @@ from wordmill.functions.text import (
 )
 
 
-def key_value_scan(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Splits each line at its first space into ``key`` and ``value`` ('' when there is no space)."""
-    return df.select(*keep, first_space_key(line_col).alias("key"), first_space_value(line_col).alias("value"))
+def key_value_scan(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), sep: str = " ") -> DataFrame:
+    """Splits each line at its first ``sep`` into ``key`` and ``value`` ('' when there is none)."""
+    return df.select(*keep, first_space_key(line_col, sep).alias("key"), first_space_value(line_col, sep).alias("value"))
 
 
-def explode_list(kv: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def explode_list(kv: DataFrame, keep: tuple[str, ...] = (), sep: str = ",") -> DataFrame:
     """One row per surviving item: the ``keep`` columns, item_no, headword, translation."""
-    out = kv.select(*keep, F.col("key").alias("headword"), F.posexplode(list_items("value")).alias("item_no", "translation"))
+    out = kv.select(*keep, F.col("key").alias("headword"), F.posexplode(list_items("value", sep)).alias("item_no", "translation"))
     return out.select(*keep, F.col("item_no").cast("int").alias("item_no"), "headword", "translation")
 
 

@@ -229,17 +229,21 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """tf = cnt / tokens of the path; idf = ln(N / df) with N the paths having a token; weight = tf * idf."""
-    per_file = word_count_per_file_df(corpus_of(spark, data_dir))
+    """tf = cnt / tokens of the path; idf = ln(N / df) with N the paths having a token; weight = tf * idf.
+
+    The per-file counts are checkpointed once; path totals, document
+    frequencies and N are then read from them instead of decoding the corpus
+    again for every branch.
+    """
+    per_file = word_count_per_file_df(corpus_of(spark, data_dir)).checkpoint()
     totals = per_file.groupBy("path").agg(F.sum("cnt").alias("n_tokens"))
     dfreq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_paths = totals.select(F.count(F.lit(1))).scalar()
+    n_paths = totals.count()
     joined = per_file.join(totals, "path").join(dfreq, "word")
     tf = F.col("cnt") / F.col("n_tokens")
-    idf = F.ln(n_paths / F.col("df"))
-    return joined.select(
-        "path", "word", "cnt", tf.alias("tf"), F.col("df").cast("bigint").alias("df"), idf.alias("idf"), (tf * idf).alias("weight")
-    )
+    idf = F.ln(F.lit(float(n_paths)) / F.col("df"))
+    scored = joined.select("path", "word", "cnt", tf.alias("tf"), F.col("df").cast("bigint").alias("df"), idf.alias("idf"))
+    return scored.withColumn("weight", F.col("tf") * F.col("idf"))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators.ordering import sort_by_key
+
 # Largest number of file splits whose start ordinals are shipped to every task.
 MAX_BROADCAST_SPLITS = 2_000_000
 
@@ -28,7 +30,7 @@ def write_lines(df: DataFrame, line: Column, path: str, order_by: list[Column] |
     With ``order_by`` the rows are range-partitioned and sorted first, so part
     files in name order list the lines in that order.
     """
-    out = df.orderBy(*order_by) if order_by else df
+    out = sort_by_key(df, *order_by) if order_by else df
     out.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
