@@ -4,7 +4,8 @@ The relay delivers rows roughly in ``received_at`` order, with repeats and
 re-sent copies. Two stages keep each step exactly once:
 
 1. ``run_dedup`` keeps the first arrival of every ``(path, line_offset)``
-   with a keyed state in Spark's state store and appends it, once, to a
+   with a keyed state in Spark's state store (one entry per 64 KiB stretch of
+   a file, holding the offsets already seen) and appends it, once, to a
    Parquet table through the file sink (whose commit log makes the append
    exactly once). Later copies only add to a copy count. An identity can
    come back at any later time, so its state is kept for good; the session
@@ -32,33 +33,46 @@ from wordmill.streaming.maintained import upsert_sink
 
 LOG_SCHEMA = "path string, line_offset bigint, line string, written_at timestamp, received_at timestamp"
 KEPT_SCHEMA = LOG_SCHEMA + ", kind string, copies bigint"
-STATE_SCHEMA = "seen boolean"
+STATE_SCHEMA = "offsets array<bigint>"
 
 WINDOW_LATENESS = "4 days 1 hour"
 
 
+OFFSET_BUCKET = 1 << 16
+
+
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits the first arrival of a line identity once ('first'), and later arrivals as copy counts ('copy')."""
+    """Emits the first arrival of each line identity once ('first'), later arrivals as copy counts ('copy').
+
+    The state key is (path, line_offset // OFFSET_BUCKET) and the state is the
+    sorted offsets already emitted in that range, so one call handles every
+    line of a 64 KiB stretch of a file with vectorised pandas operations.
+    """
     rows = pd.concat(list(batches), ignore_index=True)
     if rows.empty:
         return
-    if not state.exists:
-        rows = rows.sort_values(["received_at", "line"], kind="stable")
-        first = rows.iloc[[0]].copy()
-        first["kind"] = "first"
-        first["copies"] = len(rows)
-        state.update((True,))
-        yield first[["path", "line_offset", "line", "written_at", "received_at", "kind", "copies"]]
-    else:
+    seen = set(state.get[0]) if state.exists else set()
+    rows = rows.sort_values(["line_offset", "received_at", "line"], kind="stable")
+    copies = rows.groupby("line_offset", sort=False).size()
+    firsts = rows.drop_duplicates("line_offset", keep="first").set_index("line_offset", drop=False)
+    is_new = ~firsts["line_offset"].isin(seen)
+    new = firsts[is_new].copy()
+    if len(new):
+        new["kind"] = "first"
+        new["copies"] = copies.loc[new.index].to_numpy()
+        yield new[["path", "line_offset", "line", "written_at", "received_at", "kind", "copies"]].reset_index(drop=True)
+        state.update((sorted(seen.union(int(x) for x in new["line_offset"])),))
+    again = firsts[~is_new]
+    if len(again):
         yield pd.DataFrame(
             {
-                "path": [key[0]],
-                "line_offset": [key[1]],
-                "line": [None],
-                "written_at": [pd.NaT],
-                "received_at": [pd.NaT],
-                "kind": ["copy"],
-                "copies": [len(rows)],
+                "path": again["path"].to_numpy(),
+                "line_offset": again["line_offset"].to_numpy(),
+                "line": None,
+                "written_at": pd.NaT,
+                "received_at": pd.NaT,
+                "kind": "copy",
+                "copies": copies.loc[again.index].to_numpy(),
             }
         )
 
@@ -73,7 +87,8 @@ def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """First arrival per (path, line_offset) plus copy counts, as an append-only stream."""
-    return stream.groupBy("path", "line_offset").applyInPandasWithState(
+    bucketed = stream.withColumn("_bucket", F.floor(F.col("line_offset") / F.lit(OFFSET_BUCKET)))
+    return bucketed.groupBy("path", "_bucket").applyInPandasWithState(
         _keep_first, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
