@@ -64,22 +64,29 @@ def _ranked(df: DataFrame, n: int, by: tuple[str, ...] = (), rank_col: str = "ra
 def current_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per path: the current delivery's file_id, batch, delivered_at; deliveries and distinct contents.
 
-    Contents are compared by SHA-256 digest so that the grouping never moves
-    file bytes; a null content counts as one value.
+    Contents are compared by SHA-256 digest, computed before any shuffle, so
+    file bytes never move; a null content counts as one value. Counting is
+    two plain aggregations (per path and digest, then per path), both
+    pre-aggregated map-side, so a path delivered very many times is no
+    hot spot.
     """
     tf = load(spark, data_dir, "text_files")
     digest = F.coalesce(F.sha2(F.col("content"), 256), F.lit("null"))
-    agg = tf.groupBy("path").agg(
+    per_digest = tf.groupBy("path", digest.alias("_digest")).agg(
         F.max(F.struct("batch", "delivered_at", "file_id")).alias("_cur"),
-        F.count(F.lit(1)).alias("n_deliveries"),
-        F.size(F.collect_set(digest)).cast("bigint").alias("n_versions"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    agg = per_digest.groupBy("path").agg(
+        F.max("_cur").alias("_cur"),
+        F.sum("_n").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_versions"),
     )
     return agg.select(
         "path",
         F.col("_cur.file_id").alias("file_id"),
         F.col("_cur.batch").alias("batch"),
         F.col("_cur.delivered_at").alias("delivered_at"),
-        "n_deliveries",
+        F.col("n_deliveries").cast("bigint").alias("n_deliveries"),
         "n_versions",
     )
 
@@ -115,23 +122,38 @@ def validate_deliveries(text_files: DataFrame) -> DataFrame:
     Reasons in order: unreadable (null content), hidden (base name starts
     with '_' or '.'), truncated (byte length differs from size_bytes),
     corrupt_gzip ('.gz' path that is not a complete gzip stream), duplicate
-    (an earlier delivery of the same path, batch and bytes). Bytes are
-    compared by SHA-256 digest; only '.gz' rows are handed to the gzip check.
+    (an earlier delivery of the same path, batch and bytes). Length, SHA-256
+    digest and the gzip check are computed where the bytes are read (only
+    '.gz' rows go to the gzip check), so no shuffle carries file bytes. The
+    earliest copy per (path, batch, digest) is a map-side pre-aggregated
+    minimum joined back, which stays balanced even when one group of copies
+    is very large.
     """
     content = F.col("content")
     is_gz = F.col("path").endswith(".gz")
-    w = Window.partitionBy("path", "batch", "_digest").orderBy("delivered_at", "file_id")
-    checked = (
-        text_files.withColumn("_digest", F.sha2(content, 256))
-        .withColumn("_copy", F.when(content.isNotNull(), F.row_number().over(w)))
-        .withColumn("_gz_ok", B.gzip_complete(F.when(is_gz & content.isNotNull(), content)))
+    meta = text_files.select(
+        "file_id",
+        "path",
+        "batch",
+        "delivered_at",
+        "size_bytes",
+        content.isNull().alias("_null"),
+        F.octet_length(content).alias("_len"),
+        F.sha2(content, 256).alias("_digest"),
+        B.gzip_complete(F.when(is_gz & content.isNotNull(), content)).alias("_gz_ok"),
+    )
+    firsts = (
+        meta.where(~F.col("_null"))
+        .groupBy("path", "batch", "_digest")
+        .agg(F.min(F.struct("delivered_at", "file_id")).alias("_first"))
     )
+    checked = meta.join(firsts, ["path", "batch", "_digest"], "left")
     reason = (
-        F.when(content.isNull(), F.lit("unreadable"))
+        F.when(F.col("_null"), F.lit("unreadable"))
         .when(is_hidden_name("path"), F.lit("hidden"))
-        .when(F.octet_length(content) != F.col("size_bytes"), F.lit("truncated"))
+        .when(F.col("_len") != F.col("size_bytes"), F.lit("truncated"))
         .when(is_gz & ~F.col("_gz_ok"), F.lit("corrupt_gzip"))
-        .when(F.col("_copy") > 1, F.lit("duplicate"))
+        .when(F.struct("delivered_at", "file_id") != F.col("_first"), F.lit("duplicate"))
     )
     status = F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
     return checked.select("file_id", "path", status.alias("status"), reason.alias("reason"))
