@@ -18,7 +18,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordmill.operators.dictionary import explode_list, key_value_scan, merge_translations
 from wordmill.operators.index import upsert

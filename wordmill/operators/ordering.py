@@ -8,9 +8,26 @@ partitions in index order hold the global order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """``df`` ordered by ``keys`` (ascending, in byte order for strings)."""
     return df.orderBy(*keys)
+
+
+def top_by_count(df: DataFrame, n: int, by: tuple[str, ...] = (), rank_col: str = "rank") -> DataFrame:
+    """First ``n`` rows by cnt descending then word ascending, per ``by`` group, numbered from 1.
+
+    Without groups this is Spark's per-task top-k followed by one small
+    merge; with groups, a row-number window that Spark limits per task
+    before the shuffle.
+    """
+    order = [F.col("cnt").desc(), F.col("word").asc()]
+    if not by:
+        top = df.orderBy(*order).limit(n)
+        w = Window.orderBy(*order)
+        return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)

@@ -8,7 +8,7 @@ partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions import bytes as B
@@ -22,6 +22,7 @@ from wordmill.functions.text import (
     strip_terminator,
     tokens,
 )
+from wordmill.operators.ordering import top_by_count
 from wordmill.operators.text import word_count
 from wordmill.plans.corpus import corpus_occurrences, corpus_of, corpus_word_counts
 from wordmill.sinks.snapshots import SnapshotTable
@@ -47,17 +48,6 @@ GROUP BY path, batch, content HAVING count(*) >= 2
 """
 
 
-def _ranked(df: DataFrame, n: int, by: tuple[str, ...] = (), rank_col: str = "rank") -> DataFrame:
-    """First ``n`` rows by cnt descending then word ascending, per ``by`` group, numbered from 1."""
-    order = [F.col("cnt").desc(), F.col("word").asc()]
-    if not by:
-        top = df.orderBy(*order).limit(n)
-        w = Window.orderBy(*order)
-        return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
-
-
 # ------------------------------------------------------------------ deliveries
 
 
@@ -234,7 +224,7 @@ def line_ending_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent tokens of each corpus path (cnt descending, word ascending)."""
     counts = word_count_per_file_df(corpus_of(spark, data_dir))
-    return _ranked(counts, 10, by=("path",)).select("path", "rank", "word", "cnt")
+    return top_by_count(counts, 10, by=("path",)).select("path", "rank", "word", "cnt")
 
 
 # ------------------------------------------------------------------ corpus-wide
@@ -270,7 +260,7 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent corpus tokens, ranked by cnt descending then word ascending."""
-    return _ranked(corpus_word_counts(corpus_of(spark, data_dir)), 100).select("rank", "word", "cnt")
+    return top_by_count(corpus_word_counts(corpus_of(spark, data_dir)), 100).select("rank", "word", "cnt")
 
 
 def hapax_words(spark: SparkSession, data_dir: str) -> DataFrame:

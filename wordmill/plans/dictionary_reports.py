@@ -10,7 +10,8 @@ from wordmill.operators.dictionary import dictionary_pairs, merge_translations
 from wordmill.plans.dictionary import KEY_VALUE_SQL, PAIRS_SQL
 from wordmill.operators.graph import connected_components
 from wordmill.plans.corpus import corpus_of, corpus_word_counts
-from wordmill.plans.corpus_reports import _ranked, word_count_by_lang_df
+from wordmill.operators.ordering import top_by_count
+from wordmill.plans.corpus_reports import word_count_by_lang_df
 from wordmill.sources.tables import load
 
 # SQL over table dict_lines: per-headword profile.
@@ -180,7 +181,7 @@ def untranslated_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame
     counts = word_count_by_lang_df(corpus_of(spark, data_dir)).where(F.col("lang") == "qaa").select("word", "cnt")
     heads = _headwords(spark, data_dir).select(F.col("headword").alias("word"))
     missing = counts.join(heads, "word", "left_anti")
-    return _ranked(missing, 100).select("rank", "word", "cnt")
+    return top_by_count(missing, 100).select("rank", "word", "cnt")
 
 
 def bad_dictionary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
