@@ -35,6 +35,12 @@ FROM (
 WHERE item <> ''
 """
 
+# SQL over table dict_lines: one row per surviving item.
+EXPLODE_LIST_SQL = f"SELECT source, line_offset, item_no, headword, translation FROM ({PAIRS_SQL})"
+
+# SQL over table dict_lines: the written key<TAB>value lines.
+KV_LINES_SQL = f"SELECT key || chr(9) || value AS line FROM ({KEY_VALUE_SQL})"
+
 # SQL over table dict_lines: items per (headword, target).
 MERGE_TRANSLATIONS_SQL = f"""
 SELECT headword, target,
