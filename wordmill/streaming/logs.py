@@ -38,13 +38,13 @@ STATE_SCHEMA = "offsets array<bigint>"
 WINDOW_LATENESS = "4 days 1 hour"
 
 
-OFFSET_BUCKET = 1 << 16
+OFFSET_BUCKET_BITS = 16
 
 
 def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emits the first arrival of each line identity once ('first'), later arrivals as copy counts ('copy').
 
-    The state key is (path, line_offset // OFFSET_BUCKET) and the state is the
+    The state key is (path, line_offset >> OFFSET_BUCKET_BITS) and the state is the
     sorted offsets already emitted in that range, so one call handles every
     line of a 64 KiB stretch of a file with vectorised pandas operations.
     """
@@ -87,7 +87,7 @@ def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """First arrival per (path, line_offset) plus copy counts, as an append-only stream."""
-    bucketed = stream.withColumn("_bucket", F.floor(F.col("line_offset") / F.lit(OFFSET_BUCKET)))
+    bucketed = stream.withColumn("_bucket", F.shiftright(F.col("line_offset"), OFFSET_BUCKET_BITS))
     return bucketed.groupBy("path", "_bucket").applyInPandasWithState(
         _keep_first, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
