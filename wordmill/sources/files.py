@@ -12,9 +12,10 @@ A file is one row holding its path and bytes, whether it comes from the
   gunzips ``.gz`` paths and decodes UTF-8 (one U+FFFD per invalid byte), with
   the leading byte order mark removed from the text.
 * ``lines`` splits each file into lines and gives every line the byte offset
-  of its first byte, counting terminators, blank lines and the BOM. Offsets are
-  computed from a one-byte-per-character view of the bytes, so a multi-byte
-  or invalid sequence counts exactly its bytes; the running total per file is a
+  of its first byte, counting terminators, blank lines and the BOM. Line byte
+  lengths are the UTF-8 lengths of the decoded lines when the file is valid
+  UTF-8, and come from a one-byte-per-character view of the bytes otherwise,
+  so an invalid byte counts as one; the running total per file is a
   vectorised Arrow prefix sum, so no shuffle or sort is needed.
 
 A file is processed in one task, like a record in any row-oriented source, so
