@@ -8,7 +8,7 @@ loss of executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 MAX_ROUNDS = 200
@@ -61,9 +61,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     is b's total edge weight. Every node has at least one edge, so no mass
     is lost. Edges are stored hash-partitioned by source and scores by node
     with the same partition count, so each round shuffles only the summed
-    flows. Each round's scores carry the previous ones and are checkpointed,
-    so the L1 change is summed from the stored round itself and the lineage
-    never grows; the loop stops when the change falls below ``tol``.
+    flows. Each round is one job: it checkpoints the new scores and, through
+    an observed metric, sums the L1 change on the way, so the lineage never
+    grows; the loop stops when the change falls below ``tol``.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -76,7 +76,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     # with the uniform teleport term: far closer to the answer than uniform.
     start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_W") / F.lit(total)
     scores = nodes.select("node", start.alias("score")).repartition(parts, "node").checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         flow = norm.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("share") * F.col("score")).alias("_in")
         )
@@ -85,8 +85,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )
+        change = Observation(f"pagerank-{round_no}")
+        nxt = nxt.observe(change, F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"))
         nxt = nxt.repartition(parts, "node").checkpoint()
-        delta = nxt.select(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+        delta = change.get.get("delta")
         scores = nxt.select("node", "score")
         if delta is None or delta < tol:
             break
