@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``node`` and ``component``. Labels start as each node's own number; each
     round every node takes the least label among itself and its neighbours,
     then jumps to its label's label, so chains collapse in about log-many
-    rounds. The loop stops when no label changes.
+    rounds. Each round is one job that checkpoints the labels and counts the
+    changed ones through an observed metric; the loop stops when none
+    changed.
     """
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
     ids = _number_nodes(nodes)
@@ -35,17 +37,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where("src <> dst").distinct().checkpoint()
 
     labels = ids.select("id", F.col("id").alias("label"))
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         heard = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_m"))
         step = labels.join(heard.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("_m", "label")).alias("label")
+            "id", F.least("label", F.coalesce("_m", "label")).alias("label"), F.col("label").alias("_old")
         )
         target = step.select(F.col("id").alias("label"), F.col("label").alias("_l2"))
-        jumped = step.join(target, "label", "left").select("id", F.least("label", F.coalesce("_l2", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = step.join(target, "label", "left").select(
+            "id", F.least("label", F.coalesce("_l2", "label")).alias("label"), "_old"
+        )
+        changes = Observation(f"components-{round_no}")
+        jumped = jumped.observe(changes, F.sum((F.col("label") != F.col("_old")).cast("long")).alias("changed"))
+        labels = jumped.checkpoint().select("id", "label")
+        if not changes.get.get("changed"):
             break
     named = labels.join(ids, "id").join(
         ids.select(F.col("id").alias("label"), F.col("node").alias("component")), "label"
