@@ -18,7 +18,6 @@ from wordmill.functions.text import (
     is_hidden_name,
     base_name,
     directory,
-    raw_lines,
     strip_terminator,
     tokens,
 )
@@ -182,7 +181,7 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = c.select(
         "path",
         F.octet_length("data").cast("bigint").alias("n_bytes"),
-        F.transform(raw_lines("text"), strip_terminator).alias("_lines"),
+        F.transform(files.file_raw_lines(), strip_terminator).alias("_lines"),
         tokens("text").alias("_toks"),
     )
     lines, toks = F.col("_lines"), F.col("_toks")

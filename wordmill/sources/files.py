@@ -87,6 +87,16 @@ def corpus(text_files: DataFrame) -> DataFrame:
     return decode(current_versions(text_files))
 
 
+def file_raw_lines():
+    """Lines of a decoded file, each with its terminator.
+
+    A file holding only a byte order mark has one empty line: its bytes form
+    a line even though its text is empty.
+    """
+    bom_only = (F.col("text") == F.lit("")) & (F.octet_length("data") > 0)
+    return F.when(bom_only, F.array(F.lit(""))).otherwise(raw_lines("text"))
+
+
 def lines(decoded: DataFrame, with_offsets: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per line: path, filename, line_no, line (and line_offset), plus the ``keep`` columns.
 
@@ -94,7 +104,7 @@ def lines(decoded: DataFrame, with_offsets: bool = True, keep: tuple[str, ...] =
     """
     cols = [F.col("path"), base_name("path").alias("filename"), *[F.col(c) for c in keep]]
     if with_offsets:
-        staged = decoded.select(*cols, raw_lines("text").alias("_raw"), "data", "utf8_valid")
+        staged = decoded.select(*cols, file_raw_lines().alias("_raw"), "data", "utf8_valid")
         names = [c for c in staged.columns if c not in ("_raw", "data", "utf8_valid")]
         # Byte length of every line with its terminator. Valid UTF-8 measures
         # the decoded line (plus the three BOM bytes before the first line);
@@ -114,7 +124,7 @@ def lines(decoded: DataFrame, with_offsets: bool = True, keep: tuple[str, ...] =
             F.col("l.line_offset").alias("line_offset"),
             strip_terminator("l.line").alias("line"),
         )
-    exploded = decoded.select(*cols, F.posexplode(raw_lines("text")).alias("line_no", "raw"))
+    exploded = decoded.select(*cols, F.posexplode(file_raw_lines()).alias("line_no", "raw"))
     return exploded.select(
         *[c for c in exploded.columns if c not in ("line_no", "raw")], F.col("line_no"), strip_terminator("raw").alias("line")
     )
