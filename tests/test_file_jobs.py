@@ -153,3 +153,27 @@ def test_failed_write_leaves_previous_version_readable(spark, tmp_path):
     table.write(spark.range(5))
     assert table.latest().version == 3
     assert table.read().count() == 5
+
+
+def test_split_reading_gives_the_same_results(spark, tmp_path):
+    files = {
+        "d1/mixed.txt": "é a\r\n\r\nb a\rc\n  a",
+        "d1/bom.txt": "﻿a b\nc\n",
+        "d1/my f+%.txt": "x\n",
+        "d1/same.txt": "w\n",
+        "d2/same.txt": "w\n",
+        "d2/z.txt.gz": gzip.compress(b"g h\ni\n"),
+        # made up for the test: invalid UTF-8 bytes 0xFF and 0xFE
+        "d2/bad.txt": bytes([0x61, 0xFF, 0x20, 0x61, 0xFE, 0x0A, 0x62, 0x0A]),
+    }
+    src = os.path.join(write_files(tmp_path / "in", files), "*", "*")
+    whole = sorted(map(tuple, jobs.text_lines(spark, src).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        split = sorted(map(tuple, jobs.text_lines(spark, src, large_file_bytes=0).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert split == whole
+    assert len(whole) == 14

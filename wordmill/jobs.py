@@ -10,7 +10,9 @@
 
 Inputs are a file, a folder or a glob. Hidden files (names starting with '_'
 or '.') are skipped, '.gz' files are decompressed, folders are not read
-recursively.
+recursively. Files up to ``LARGE_FILE_BYTES`` are read whole, one row per
+file; larger uncompressed files are read in splits
+(:mod:`wordmill.sources.large_files`), so no file has to fit in one task.
 """
 
 from __future__ import annotations
@@ -19,38 +21,63 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from wordmill.functions.text import row_key
 from wordmill.operators.dictionary import explode_list, key_value_scan, merge_translations
+from wordmill.operators.index import inverted_index as build_index
 from wordmill.operators.index import upsert
-from wordmill.plans.corpus import run_word_count_job
-from wordmill.plans.index import file_index
+from wordmill.operators.text import tokenize, tokenize_positions, word_count as count_words
 from wordmill.sinks.snapshots import SnapshotTable
 from wordmill.sinks.text import write_kv_text
 from wordmill.sources import files
+from wordmill.sources.large_files import large_file_lines
+
+LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 
 def decoded_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Files under ``input_path`` as decoded rows (path, data, text)."""
+    """Files under ``input_path`` as decoded rows (path, data, text), one row per file."""
     return files.decode(files.read_files(spark, input_path))
 
 
-def text_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """Every line of the files under ``input_path``: path, filename, line_no, line_offset, line."""
-    return files.lines(decoded_files(spark, input_path))
+def text_lines(spark: SparkSession, input_path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Every line of the files under ``input_path``: path, filename, line_offset, line.
+
+    The file listing (path and size, no content) decides the route: large
+    uncompressed files are read in splits, all others whole.
+    """
+    listing = spark.read.format("binaryFile").load(input_path).select("path", "length")
+    is_large = (F.col("length") > F.lit(large_file_bytes)) & ~F.col("path").endswith(".gz")
+    large = [r.path for r in listing.where(is_large).select("path").collect()]
+    whole = spark.read.format("binaryFile").load(input_path).where(~is_large).select("path", "content")
+    small_lines = files.lines(files.decode(whole)).select("path", "filename", "line_offset", "line")
+    if not large:
+        return small_lines
+    return small_lines.unionByName(large_file_lines(spark, large))
 
 
-def word_count(spark: SparkSession, input_path: str, output: str) -> None:
-    run_word_count_job(decoded_files(spark, input_path), output)
+def word_count(spark: SparkSession, input_path: str, output: str, large_file_bytes: int = LARGE_FILE_BYTES) -> None:
+    words = tokenize(text_lines(spark, input_path, large_file_bytes))
+    write_kv_text(count_words(words), "word", "cnt", output, sort=True)
 
 
-def translation(spark: SparkSession, input_path: str, output: str) -> None:
-    lines = files.lines(decoded_files(spark, input_path), with_offsets=False)
+def translation(spark: SparkSession, input_path: str, output: str, large_file_bytes: int = LARGE_FILE_BYTES) -> None:
+    lines = text_lines(spark, input_path, large_file_bytes)
     merged = merge_translations(explode_list(key_value_scan(lines)))
     write_kv_text(merged, "headword", "merged", output, sort=True)
 
 
-def inverted_index(spark: SparkSession, input_path: str, table_location: str) -> SnapshotTable:
+def index_rows(lines: DataFrame) -> DataFrame:
+    """Index rows (row_key, word, filename, postings, n_postings) of located lines."""
+    occ = tokenize_positions(lines, keep=("filename", "line_offset"))
+    idx = build_index(occ, by=("word", "filename"))
+    return idx.select(row_key("word", "filename").alias("row_key"), "word", "filename", "postings", "n_postings")
+
+
+def inverted_index(spark: SparkSession, input_path: str, table_location: str, large_file_bytes: int = LARGE_FILE_BYTES) -> SnapshotTable:
     table = SnapshotTable(spark, table_location)
-    new = file_index(decoded_files(spark, input_path))
+    new = index_rows(text_lines(spark, input_path, large_file_bytes))
     if table.latest() is None:
         table.write(new)
     else:
