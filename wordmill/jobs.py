@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import row_key
 from wordmill.operators.dictionary import explode_list, key_value_scan, merge_translations
 from wordmill.operators.index import inverted_index as build_index
-from wordmill.operators.index import upsert
+from wordmill.operators.index import cluster_by_word, upsert
 from wordmill.operators.text import tokenize, tokenize_positions, word_count as count_words
 from wordmill.sinks.snapshots import SnapshotTable
 from wordmill.sinks.text import write_kv_text
@@ -79,9 +79,9 @@ def inverted_index(spark: SparkSession, input_path: str, table_location: str, la
     table = SnapshotTable(spark, table_location)
     new = index_rows(text_lines(spark, input_path, large_file_bytes))
     if table.latest() is None:
-        table.write(new)
+        table.write(cluster_by_word(new))
     else:
-        table.write(upsert(table.read(), new).select(*new.columns))
+        table.write(cluster_by_word(upsert(table.read(), new).select(*new.columns)))
     return table
 
 
