@@ -11,50 +11,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wordmill.workspace import stored
+
 MAX_ROUNDS = 200
 
 
-def _number_nodes(nodes: DataFrame) -> DataFrame:
-    """node -> id, with ids increasing in node order (range partitioning keeps the order across tasks)."""
-    return nodes.distinct().orderBy("node").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+def _to_least(edges: DataFrame) -> DataFrame:
+    """Large star: links every larger neighbour of a node with the least of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
+
+
+def _to_hub(edges: DataFrame) -> DataFrame:
+    """Small star: links a node and its smaller neighbours with the least of them. ``a`` is the larger end."""
+    least = edges.groupBy("a").agg(F.min("b").alias("_m"))
+    moved = edges.join(least, "a").where("b <> _m").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("_m").alias("b"))).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Labels every node of an undirected graph with its component's least node.
 
     ``edges`` has node columns ``a`` and ``b`` of any orderable type. Returns
-    ``node`` and ``component``. Labels start as each node's own number; each
-    round every node takes the least label among itself and its neighbours,
-    then jumps to its label's label, so chains collapse in about log-many
-    rounds. Each round is one job that checkpoints the labels and counts the
-    changed ones through an observed metric; the loop stops when none
-    changed.
+    ``node`` and ``component``. Each round rewires the edges in two steps
+    that keep the components and pull every node towards the least one it can
+    reach; a chain shrinks by a factor per round, so rounds grow with the
+    logarithm of the longest path. The loop ends when a round changes no edge:
+    then each component is a star around its least node. Each round's edges
+    are written to the shared folder, so no plan grows. Edges with a null end
+    are ignored; a node linked only with itself is its own component.
     """
-    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
-    ids = _number_nodes(nodes)
-    a = edges.join(ids.withColumnRenamed("node", "a").withColumnRenamed("id", "src"), "a").select("src", "b")
-    e = a.join(ids.withColumnRenamed("node", "b").withColumnRenamed("id", "dst"), "b").select("src", "dst")
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where("src <> dst").distinct().checkpoint()
-
-    labels = ids.select("id", F.col("id").alias("label"))
-    for round_no in range(MAX_ROUNDS):
-        heard = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_m"))
-        step = labels.join(heard.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("_m", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        target = step.select(F.col("id").alias("label"), F.col("label").alias("_l2"))
-        jumped = step.join(target, "label", "left").select(
-            "id", F.least("label", F.coalesce("_l2", "label")).alias("label"), "_old"
+    edges = stored(edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL"), "edges")
+    alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        state = Observation()
+        watched = _to_hub(_to_least(stars)).observe(
+            state, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("edges")
         )
-        changes = Observation(f"components-{round_no}")
-        jumped = jumped.observe(changes, F.sum((F.col("label") != F.col("_old")).cast("long")).alias("changed"))
-        labels = jumped.checkpoint().select("id", "label")
-        if not changes.get.get("changed"):
+        stars = stored(watched, "stars")
+        after = (state.get["n"], state.get["edges"])
+        if after == before or not after[0]:
             break
-    named = labels.join(ids, "id").join(
-        ids.select(F.col("id").alias("label"), F.col("node").alias("component")), "label"
-    )
-    return named.select("node", "component")
+        before = after
+    linked = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = linked.select(F.col("component").alias("node"), "component")
+    return linked.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:

@@ -1,8 +1,8 @@
 """Where jobs put the folders they create.
 
 On a cluster the shared folder is ``spark.checkpoint.dir`` (read from the
-session). Only when that is unset, as in a local run or a test, a fresh local
-folder is made and registered as the checkpoint directory.
+session). Only when that is unset in a local session, as in a test, a fresh
+local folder is made and registered as the checkpoint directory.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="wordmill-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
@@ -30,3 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no run has used yet (not created)."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new shared folder and reads it back: later steps start from files, not from its plan."""
+    path = new_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
