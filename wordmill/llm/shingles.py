@@ -48,9 +48,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in ``data`` and, for each text, the number of its first word (one more at the end)."""
-    word = ~_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE, head: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in ``data``, of their first ``head`` bytes, and for each text the number of its first word.
+
+    ``offsets`` and the last result have one entry more than there are texts.
+    ``gaps`` tells which bytes separate words.
+    """
+    word = ~gaps[data]
     before = np.concatenate([[False], word[:-1]])
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
     starts = np.flatnonzero(word & ~before)
@@ -60,15 +64,29 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(word & ~after) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    shift = _powers(_INVERSE, len(data))[starts]
+    hashes = mix((sums[ends] - sums[starts]) * shift)
+    heads = mix((sums[np.minimum(ends, starts + head)] - sums[starts]) * shift) if head else hashes[:0]
+    return hashes, heads, np.searchsorted(starts, offsets)
+
+
+def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of consecutive texts and their offsets, about ``CHUNK_BYTES`` at a time; a null text counts as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+        yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+        at = to
 
 
 def _sets_of_chunk(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
     if not len(data):
         yield from (np.empty(0, np.uint64) for _ in offsets[1:])
         return
-    words, first = word_hashes(data, offsets)
+    words, _, first = word_hashes(data, offsets)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
     runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for j in range(width):
@@ -85,11 +103,5 @@ def _sets_of_chunk(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterato
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted shingle hashes of each text, in order; a null text counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
-        yield from _sets_of_chunk(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], width)
-        at = to
+    for data, offsets in text_chunks(texts):
+        yield from _sets_of_chunk(data, offsets, width)
