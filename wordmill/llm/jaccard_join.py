@@ -11,16 +11,17 @@ keep it sparse without losing a pair:
   one's first ``n - ceil(t * n) + 1`` shingles. Only these columns are
   multiplied. Shingles of very many documents come last in the order.
 * A pair whose count over these columns cannot reach the required overlap,
-  even if all remaining shingles agree, is discarded before verification.
+  even if all remaining shingles agree, is discarded before verification. Those
+  of a set's first shingles that no other set has are known not to agree.
 
 The incidence entries travel in blocks of the hash range, as packed arrays.
 An entry whose shingle repeats inside one task is known to be shared and is
 dealt out evenly, so a block never gathers the entries of a frequent shingle.
 
 A large group of near copies would link every pair of its members. The product
-is therefore taken twice: first only against each column's first set, which
-joins most of such a group, then between sets that are still in different
-components. Every link between components is found, so components are exact.
+is therefore taken twice: first only against each column's most ordinary set, the
+one with the fewest shingles of its own, which joins such a group around its
+original, then between sets that are still in different components. Every link between components is found, so components are exact.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.shingles import shingle_sets
@@ -39,13 +40,15 @@ from wordmill.workspace import stored
 
 #: Entries gathered in a task before they are packed, and aimed at in a block.
 PACK_ENTRIES = 2_000_000
+#: Up to so many keys go to every task instead of moving all texts to the keys.
+SENT_KEYS = 1_000_000
 #: A shingle that this share of all documents has is moved to the end of the order.
 FREQUENT_SHARE = 0.001
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _row_key() -> F.Column:
+def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
@@ -177,25 +180,35 @@ def _similar(t: Fraction) -> Callable[[Batches], Batches]:
     return run
 
 
-def _candidates(met: DataFrame, t: Fraction) -> DataFrame:
-    """Pairs that may still be similar, from one row per pair and shared column: a, na, b, nb."""
-    p, q = t.numerator, t.denominator
-    needed = F.expr(f"({p} * (na + nb) + {p + q - 1}) div {p + q}")
-    rest = F.expr(f"({p} * greatest(na, nb) + {q - 1}) div {q} - 1")
-    return (
-        met.where(f"{q} * least(na, nb) >= {p} * greatest(na, nb)")
-        .groupBy("a", "na", "b", "nb")
-        .agg(F.count(F.lit(1)).alias("met"))
-        .where(F.col("met") + rest >= needed)
-        .select("a", "b")
-    )
+def _needed(t: Fraction, na: Column, nb: Column) -> Column:
+    """How many shingles sets of these sizes must share: t / (1 + t) of both sizes, rounded up."""
+    whole = t.numerator + t.denominator
+    total = (na + nb) * t.numerator + whole - 1
+    return ((total - total % whole) / whole).cast("long")
+
+
+def _possible(met: DataFrame, t: Fraction) -> DataFrame:
+    """Pairs that may still be similar, with the number of columns they met in, from one row per pair and column.
+
+    The sets x and y are structs: set_id, n (size), and most (shingles that another set may have).
+    """
+    nx, ny = F.col("x.n"), F.col("y.n")
+    met = met.where((F.least(nx, ny) * t.denominator >= F.greatest(nx, ny) * t.numerator) & (F.least("x.most", "y.most") >= _needed(t, nx, ny)))
+    rest = F.expr(f"({t.numerator} * greatest(x.n, y.n) + {t.denominator - 1}) div {t.denominator} - 1")
+    return met.groupBy("x", "y").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") + rest >= _needed(t, nx, ny))
+
+
+def _ids() -> list[Column]:
+    """The pair's ids a and b, the smaller first."""
+    return [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, t: Fraction) -> DataFrame:
     """The pairs of set ids whose whole sets reach the similarity."""
     pairs = stored(pairs, "candidate_pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    wanted = rows.join(wanted, "set_id").select("row")
+    wanted = stored(rows.join(wanted, "set_id").select("row"), "candidate_rows")
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_KEYS else wanted
     texts = docs.join(wanted, "row").select("text")
     sets = texts.mapInArrow(_sets_of(width), "set_id long, shingles binary")
     sets = stored(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "candidate_sets")
@@ -235,10 +248,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     entries = stored(packs.groupBy("block").applyInArrow(_shared_entries, "shingle long, set_id long, n long"), "shared_entries").distinct()
 
     rows = doc_facts.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row").alias("row"))
-    first = entries.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("hub"))
-    met = entries.join(first, "shingle").where("set_id <> hub.set_id")
-    met = met.select(F.col("hub.set_id").alias("a"), F.col("hub.n").alias("na"), F.col("set_id").alias("b"), F.col("n").alias("nb"))
-    links = _verified(_candidates(met, t), docs, rows, width, t)
+    alone = F.expr(f"n - ({t.numerator} * n + {t.denominator - 1}) div {t.denominator} + 1") - F.col("shared")
+    most = entries.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("shared")).select("set_id", (F.col("n") - alone).alias("most"))
+    entries = stored(entries.join(most, "set_id"), "entries")
+    own = (-F.col("most") / F.col("n")).alias("own")
+    first = entries.groupBy("shingle").agg(F.min(F.struct(own, "set_id", "n", "most")).alias("y"))
+    one = F.struct("set_id", "n", "most")
+    met = _possible(entries.select("shingle", one.alias("x")).join(first, "shingle").where("x.set_id <> y.set_id"), t)
+    # The most ordinary and the most similar partner are enough here.
+    met = met.groupBy("x").agg(F.array(F.min("y"), F.max_by("y", "met")).alias("y")).select("x", F.explode("y").alias("y"))
+    links = _verified(met.select(*_ids()).distinct(), docs, rows, width, t)
     joined = connected_components(links)
 
     entries = entries.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -246,11 +265,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     mixed = mixed.agg(F.max(F.struct("m", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     entries = stored(entries.join(mixed.select("shingle", F.col("main.component").alias("main")), "shingle"), "mixed_entries")
     # Of a column's main component, no two members meet again.
-    x = entries.where("component <> main").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    y = entries.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), (F.col("component") == F.col("main")).alias("in_main"))
-    met = x.join(y, "shingle").where("ca <> cb AND (in_main OR a < b)")
-    met = met.select(F.least("a", "b").alias("a"), F.expr("if(a < b, na, nb)").alias("na"), F.greatest("a", "b").alias("b"), F.expr("if(a < b, nb, na)").alias("nb"))
-    links = stored(links.unionByName(_verified(_candidates(met, t), docs, rows, width, t)), "all_links")
+    x = entries.where("component <> main").select("shingle", one.alias("x"), F.col("component").alias("cx"))
+    y = entries.select("shingle", one.alias("y"), F.col("component").alias("cy"), (F.col("component") == F.col("main")).alias("in_main"))
+    possible = F.least("x.most", "y.most") >= _needed(t, F.col("x.n"), F.col("y.n"))
+    met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.set_id") < F.col("y.set_id"))) & possible)
+    met = _possible(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), t)
+    links = stored(links.unionByName(_verified(met.select(*_ids()), docs, rows, width, t)), "all_links")
 
     degrees = links.select(F.col("a").alias("set_id")).unionByName(links.select(F.col("b").alias("set_id"))).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
     groups = connected_components(links).withColumnRenamed("node", "set_id").join(degrees, "set_id", "left")
