@@ -12,6 +12,7 @@ piece of a length then finds its place by its number alone.
 
 from __future__ import annotations
 
+import os
 import string
 import struct
 from collections.abc import Iterator
@@ -42,6 +43,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}  # by word, for the word with a space before it
+        self.ends: dict[str, bytes] = {}  # of punctuation after a letter
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         """The ids of texts as unsigned little-endian 32-bit numbers."""
@@ -55,21 +57,22 @@ class WordTokenizer:
             bare = word.rstrip(string.punctuation)
             if len(bare) < len(word) and bare and bare[-1].isalpha() and "<|" not in word:
                 split[word] = (bare, word[len(bare) :])
-        parts = [f" {part}" for part in dict.fromkeys(split.get(word, (word,))[0] for word in words) if part not in self.known]
-        ends = [end for end in {end for _, end in split.values()} if f"\0{end}" not in self.known]
-        for part, ids in zip(parts + ends, self._encoded(parts + ends), strict=True):
-            self.known[part[1:] if part[0] == " " else f"\0{part}"] = ids
+        parts = [part for part in dict.fromkeys(split.get(word, (word,))[0] for word in words) if part not in self.known]
+        ends = [end for end in {end for _, end in split.values()} if end not in self.ends]
+        self.known.update(zip(parts, self._encoded([f" {part}" for part in parts]), strict=True))
+        self.ends.update(zip(ends, self._encoded(ends), strict=True))
         for word, (bare, end) in split.items():
-            self.known[word] = self.known[bare] + self.known[f"\0{end}"]
+            self.known[word] = self.known[bare] + self.ends[end]
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as unsigned little-endian 32-bit numbers."""
         first, *words = text.split(" ")
         if new := [word for word in set(words) if word not in self.known]:
-            if not all(new) or any(word[0].isspace() or word[-1].isspace() or word[0] == "\0" for word in new):
+            if not all(new) or any(word[0].isspace() or word[-1].isspace() for word in new):
                 return self._encoded([text])[0]
             if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
                 self.known.clear()
+                self.ends.clear()
                 new = list(set(words))
             self._learn(new)
         if words and first[-1:].isspace():
@@ -79,6 +82,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordTokenizer(path)
 
 
