@@ -113,7 +113,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     hits = hits.withColumn("body", F.when(F.col("body") != F.col("original"), F.col("body"))).drop("original")
     hits = stored(hits, "checked_hits")
 
-    other = hits.where("body IS NOT NULL").withColumn("n_chars", F.length("body"))
+    other = hits.where("body IS NOT NULL")
     fewer = other.groupBy("digest").agg(F.count(F.lit(1)).alias("other"))
     same = judged.where("kept").drop("body").unionByName(hits.where("body IS NULL").drop("body"))
     same = same.join(fewer, "digest", "left").select(
@@ -124,8 +124,8 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def _by_text(other: DataFrame, located: DataFrame) -> DataFrame:
     """Documents that share a digest with a different text, grouped by the text itself."""
-    lengths = located.select("file", "position", F.length("text").cast("long").alias("n_chars"))
-    other = other.drop("n_chars").join(lengths, ["file", "position"])
+    lengths = located.select("file", "position", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"))
+    other = other.join(lengths, ["file", "position"])
     best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "position"))
     groups = other.groupBy("digest", "body").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
     return other.drop("kept", "keep_id").join(groups, ["digest", "body"]).select(

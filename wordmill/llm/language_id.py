@@ -100,7 +100,7 @@ def learn(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Langua
     names = np.array(rows.column("lang").to_pylist(), object)
     languages = sorted(set(names))
     codes = codewords(len(languages)) if languages else np.empty((0, 0))
-    x = np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.float32).reshape(len(names), -1)
+    x = np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.float32).reshape(len(names), 2**BUCKET_BITS)
     if codes.shape[1] == 0:
         return LanguageModel(languages, codes, np.zeros((2**BUCKET_BITS, 0), np.float32), np.zeros(0), np.zeros(0))
     y = codes[np.searchsorted(languages, names)].astype(np.float32)
