@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wordmill.llm.shingles import text_chunks, word_hashes
 
 #: Labelled documents that the models are fitted on, at most.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 4_000
 #: Features that a model keeps, at most, and the z-score from which one counts.
 KEPT_FEATURES = 1_024
 LEAST_Z = 5.0
@@ -124,6 +124,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", *categories)
     rows = rows.mapInArrow(with_features, ", ".join(f"`{c}` double" for c in categories) + ", features binary").toArrow()
     each = [np.frombuffer(x.as_py(), np.int32) for x in rows.column("features")]
+    features = np.concatenate([np.empty(0, np.int32), *each])
+    # A feature of one or two documents can't reach LEAST_Z by itself, and most are.
+    often = np.bincount(features, minlength=2**FEATURE_BITS) > 2
+    each = [x[often[x]] for x in each]
     features = np.concatenate([np.empty(0, np.int64), *each]).astype(np.int64)
     text = np.repeat(np.arange(len(each)), [len(x) for x in each])
     fold = np.arange(len(each)) % FOLDS
