@@ -83,6 +83,7 @@ def _state_of(rows: DataFrame) -> DataFrame:
     rows.write.parquet(landing)
     session = spark.newSession()  # the state store is a setting of the session, and the caller's stays as it is
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # else each partition reserves megabytes
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = session.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
     checkpoint = new_dir(spark, "dedup_state")
