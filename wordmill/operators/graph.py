@@ -8,13 +8,13 @@ loss of executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordmill.workspace import stored
 
-MAX_ROUNDS = 200
-
 
 def _to_least(edges: DataFrame) -> DataFrame:
     """Large star: links every larger neighbour of a node with the least of the node and its neighbours."""
@@ -84,7 +84,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     # with the uniform teleport term: far closer to the answer than uniform.
     start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_W") / F.lit(total)
     scores = nodes.select("node", start.alias("score")).repartition(parts, "node").checkpoint()
-    for round_no in range(MAX_ROUNDS):
+    for round_no in count():
         flow = norm.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("share") * F.col("score")).alias("_in")
         )
