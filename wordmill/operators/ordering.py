@@ -17,6 +17,20 @@ def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def numbered_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """``df`` with ``ordinal``: each row's rank, from 1, in ascending order of ``keys``.
+
+    Rows are sorted once and stored, so their places hold. Each sorted
+    partition then needs only the number of rows before it.
+    """
+    rows = sort_by_key(df, *keys).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("_part", F.shiftright("_row", 33))
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    rows = rows.join(parts.select("_part", "_first", before.alias("_before")), "_part")
+    return rows.withColumn("ordinal", F.col("_before") + F.col("_row") - F.col("_first") + 1).drop("_part", "_row", "_first", "_before")
+
+
 def top_by_count(df: DataFrame, n: int, by: tuple[str, ...] = (), rank_col: str = "rank") -> DataFrame:
     """First ``n`` rows by cnt descending then word ascending, per ``by`` group, numbered from 1.
 

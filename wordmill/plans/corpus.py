@@ -7,11 +7,11 @@ described in :mod:`wordmill.sources.files`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordmill import workspace
+from wordmill.operators.ordering import numbered_by_key
 from wordmill.operators.text import tokenize_positions, word_count
-from wordmill.sinks.text import read_numbered_lines, split_kv_line, write_kv_text
+from wordmill.sinks.text import write_kv_text
 from wordmill.sources import files
 from wordmill.sources.tables import load
 
@@ -36,13 +36,6 @@ def run_word_count_job(corpus: DataFrame, output: str) -> None:
     write_kv_text(corpus_word_counts(corpus), "word", "cnt", output, sort=True)
 
 
-def read_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads a word-count text folder back as word, cnt."""
-    lines = spark.read.text(folder).withColumnRenamed("value", "line")
-    kv = split_kv_line(lines, "word", "cnt")
-    return kv.select("word", F.col("cnt").cast("bigint").alias("cnt"))
-
-
 # ---------------------------------------------------------------- (spark, data_dir)
 
 
@@ -62,15 +55,12 @@ def tokenize_positions_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts every corpus token, writes the sorted ``word<TAB>cnt`` folder and reads it back."""
-    output = workspace.new_dir(spark, "word_count")
-    run_word_count_job(corpus_of(spark, data_dir), output)
-    return read_counts(spark, output)
+    """Counts every corpus token, writes the counts as a sorted ``word<TAB>cnt`` folder and returns them."""
+    counts = corpus_word_counts(corpus_of(spark, data_dir)).checkpoint()
+    write_kv_text(counts, "word", "cnt", workspace.new_dir(spark, "word_count"), sort=True)
+    return counts
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus word counts numbered in on-disk order of the sorted count folder."""
-    output = workspace.new_dir(spark, "sorted_counts")
-    run_word_count_job(corpus_of(spark, data_dir), output)
-    numbered = split_kv_line(read_numbered_lines(spark, output), "word", "cnt")
-    return numbered.select("ordinal", "word", F.col("cnt").cast("bigint").alias("cnt"))
+    """Corpus word counts numbered in ascending byte order of word, as the sorted folder lists them."""
+    return numbered_by_key(corpus_word_counts(corpus_of(spark, data_dir)), "word").select("ordinal", "word", "cnt")

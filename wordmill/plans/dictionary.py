@@ -6,11 +6,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordmill import workspace
 from wordmill.operators.dictionary import dictionary_pairs, key_value_scan, merge_translations
-from wordmill.sinks.text import write_kv_text
+from wordmill.sinks.text import kv_line, write_kv_text
 from wordmill.sources.tables import load
 
 # SQL over table dict_lines: key before the first space, value after it.
@@ -86,8 +85,7 @@ def translation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_kv_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes every dictionary line as ``key<TAB>value`` into a new folder; returns the lines read back."""
+    """Writes every dictionary line as ``key<TAB>value`` into a new folder; returns the written lines."""
     kv = key_value_scan(load(spark, data_dir, "dict_lines"))
-    output = workspace.new_dir(spark, "dictionary_kv")
-    write_kv_text(kv, "key", "value", output)
-    return spark.read.text(output).select(F.col("value").alias("line"))
+    write_kv_text(kv, "key", "value", workspace.new_dir(spark, "dictionary_kv"))
+    return kv.select(kv_line("key", "value").alias("line"))

@@ -8,7 +8,6 @@ from wordmill import workspace
 from wordmill.functions.text import row_key
 from wordmill.operators.index import inverted_index
 from wordmill.operators.text import tokenize, tokenize_positions, word_count
-from wordmill.plans.corpus import read_counts
 from wordmill.sinks.snapshots import SnapshotTable
 from wordmill.sinks.text import write_kv_text
 from wordmill.sources.logs import distinct_lines
@@ -83,10 +82,10 @@ def distinct_log_words(spark: SparkSession, data_dir: str, keep: tuple[str, ...]
 
 
 def log_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts over distinct log lines, written as a sorted ``word<TAB>cnt`` folder and read back."""
-    output = workspace.new_dir(spark, "log_word_count")
-    write_kv_text(word_count(distinct_log_words(spark, data_dir)), "word", "cnt", output, sort=True)
-    return read_counts(spark, output)
+    """Token counts over distinct log lines, written as a sorted ``word<TAB>cnt`` folder and returned."""
+    counts = word_count(distinct_log_words(spark, data_dir)).checkpoint()
+    write_kv_text(counts, "word", "cnt", workspace.new_dir(spark, "log_word_count"), sort=True)
+    return counts
 
 
 def word_count_by_path(spark: SparkSession, data_dir: str) -> DataFrame:

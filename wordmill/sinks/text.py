@@ -1,4 +1,4 @@
-"""Tab-separated text output and reading it back in on-disk order.
+"""Tab-separated text output.
 
 Lines are written unquoted with ``write.text`` (CSV writers would quote and
 strip). A sorted job range-partitions on its key; Spark names part files by
@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.operators.ordering import sort_by_key
@@ -38,40 +38,3 @@ def write_kv_text(df: DataFrame, key: Column | str, value: Column | str, path: s
     """Writes ``key<TAB>value`` lines into a new folder, sorted by key when asked."""
     k = F.col(key) if isinstance(key, str) else key
     write_lines(df, kv_line(key, value), path, order_by=[k] if sort else None)
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text folder with ``ordinal``, their 1-based rank in on-disk order.
-
-    On-disk order is part files by name, then lines in file order. Each file
-    split is read by one task, so its lines carry consecutive row ids; the
-    number of lines before each split comes from a per-split count, which is
-    as small as the number of splits.
-    """
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("_file"),
-        F.expr("input_file_block_start()").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    splits = raw.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).collect()
-    if len(splits) > MAX_BROADCAST_SPLITS:
-        raise ValueError(f"{len(splits)} file splits is more than {MAX_BROADCAST_SPLITS}")
-    splits.sort(key=lambda r: (r["_file"], r["_block"]))
-    rows, before = [], 0
-    for r in splits:
-        rows.append((r["_file"], r["_block"], r["_first"], before))
-        before += r["_n"]
-    starts = spark.createDataFrame(rows, "_file string, _block bigint, _first bigint, _before bigint")
-    numbered = raw.join(F.broadcast(starts), ["_file", "_block"])
-    return numbered.select((F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("ordinal"), "line")
-
-
-def split_kv_line(lines: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Splits ``line`` at its first TAB into two string columns."""
-    pos = F.instr("line", "\t")
-    return lines.select(
-        *[c for c in lines.columns if c != "line"],
-        F.substring_index("line", "\t", 1).alias(key),
-        F.col("line").substr(pos + 1, F.lit(2147483647)).alias(value),
-    )
