@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordmill.llm.sample import among_lowest
 from wordmill.llm.shingles import mix, text_chunks
+from wordmill.workspace import stored
 
 #: Documents that each language is learned from, at most.
 DOCUMENTS_PER_LANGUAGE = 600
@@ -88,8 +90,12 @@ def learn(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Langua
     letters teach nothing.
     """
     docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).select("doc_id").distinct()
+    slim = stored(docs.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")), "labelled")
+    # One row per language, each of which has its own codeword in the model.
+    sizes = F.broadcast(slim.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    low = slim.join(sizes, "lang").where(among_lowest(F.col("hash"), per_language, F.col("size")))
+    chosen = low.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).select("doc_id").distinct()
 
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

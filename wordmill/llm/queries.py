@@ -51,7 +51,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "pages").select("page_id", "url")
     pages = pages.withColumn("doc_id", F.regexp_extract(url_path(F.col("url")), r"/([0-9]{1,18})[^/]*/?$", 1).try_cast("long"))
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    labelled = pages.join(load(spark, data_dir, "labels"), "doc_id", "left").select("page_id", "url", good.alias("good"))
+    outcomes = load(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(good).alias("good"))
+    labelled = pages.join(outcomes, "doc_id", "left").select("page_id", "url", "good")
     return judge_urls(labelled, URL_RULES, suffix_labels=SUFFIX_LABELS)
 
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.llm.sample import among_lowest
 from wordmill.llm.shingles import text_chunks, word_hashes
 
 #: Labelled documents that the models are fitted on, at most.
@@ -109,7 +110,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     left out of that category's model. Where a category's sample has one value
     only, its probability is that value; without labels it is 0.
     """
-    sample = labels.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
+    labels, order = labels.where("doc_id IS NOT NULL"), F.xxhash64("doc_id")
+    low = labels.where(among_lowest(order, training_documents, F.lit(labels.count())))
+    sample = low.orderBy(order, "doc_id").limit(training_documents)
     sample = sample.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories))
 
     def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

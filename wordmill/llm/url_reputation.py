@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.workspace import stored
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,7 +65,8 @@ def host_reputation(pages: DataFrame, suffix_labels: int = 1) -> DataFrame:
     """
     counts = pages.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
     names = {"suffix": _last_labels(F.col("host"), suffix_labels), "domain": _last_labels(F.col("host"), suffix_labels + 1), "name": F.col("host")}
-    counts = counts.select("host", *(expr.alias(name) for name, expr in names.items()), "n", "good")
+    # Every level reads the rows several times, so the pages are counted once and for all.
+    counts = stored(counts.select("host", *(expr.alias(name) for name, expr in names.items()), "n", "good"), "host_counts")
     total = counts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     # One pseudo-page of each kind keeps the top prior inside (0, 1).
     rows = counts.withColumn("prior", F.lit(((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)))
@@ -73,7 +76,7 @@ def host_reputation(pages: DataFrame, suffix_labels: int = 1) -> DataFrame:
         share = (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight)
         groups = groups.select(F.col(level).alias("_group"), share.alias("_share"), (F.col("n") + weight).alias("_total"))
         rows = rows.join(groups, rows[level] == groups["_group"]).drop("_group", "prior", *(["_before"] if "_before" in rows.columns else []))
-        rows = rows.withColumnRenamed("_share", "prior").withColumnRenamed("_total", "_before")
+        rows = stored(rows.withColumnRenamed("_share", "prior").withColumnRenamed("_total", "_before"), f"{level}_reputation")
     deviation = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("_before") + 1))
     return rows.select("host", "n", "good", F.col("prior").alias("share"), deviation.alias("deviation"))
 
