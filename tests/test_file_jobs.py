@@ -1,5 +1,6 @@
 """The file jobs on small hand-made folders, byte for byte."""
 
+import bz2
 import gzip
 import os
 
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 from wordmill import jobs
 from wordmill.operators.index import index_text_export
 from wordmill.sinks.snapshots import SnapshotTable
+from wordmill.sources.files import decode, lines, read_files
 
 
 def write_files(root, files):
@@ -112,7 +114,7 @@ def test_hidden_empty_gzip_and_invalid_bytes(spark, tmp_path):
             "bad.txt": bytes([0x61, 0xFF, 0x20, 0x61, 0xFE, 0x0A, 0x62, 0x0A]),
         },
     )
-    rows = jobs.text_lines(spark, src).select("filename", "line_offset", "line").collect()
+    rows = jobs.located_lines(spark, src).select("filename", "line_offset", "line").collect()
     got = sorted((r.filename, r.line_offset, r.line) for r in rows)
     assert got == [
         ("bad.txt", 0, "a� a�"),
@@ -121,6 +123,7 @@ def test_hidden_empty_gzip_and_invalid_bytes(spark, tmp_path):
         ("z.txt.gz", 0, "g h"),
         ("z.txt.gz", 4, "i"),
     ]
+    assert sorted(r.line for r in jobs.text_lines(spark, src).collect()) == sorted(line for _, _, line in got)
 
 
 def test_reindex_replaces_keys_and_keeps_stale_rows(spark, tmp_path):
@@ -167,13 +170,35 @@ def test_split_reading_gives_the_same_results(spark, tmp_path):
         "d2/bad.txt": bytes([0x61, 0xFF, 0x20, 0x61, 0xFE, 0x0A, 0x62, 0x0A]),
     }
     src = os.path.join(write_files(tmp_path / "in", files), "*", "*")
-    whole = sorted(map(tuple, jobs.text_lines(spark, src).collect()))
+    columns = ["path", "filename", "line_offset", "line"]
+    whole = sorted(map(tuple, lines(decode(read_files(spark, src))).select(*columns).collect()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        split = sorted(map(tuple, jobs.text_lines(spark, src, large_file_bytes=0).collect()))
+        split = sorted(map(tuple, jobs.located_lines(spark, src).collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert split == whole
     assert len(whole) == 14
+
+
+def test_files_above_the_row_limit_and_archives(spark, tmp_path):
+    files = {"cr.txt": "a b\rc\r" * 40, "bom.txt": "\ufeffa\rb\nc\n", "long.txt": "w x\n" * 500}
+    src = write_files(tmp_path / "in", files)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    try:
+        rows = jobs.located_lines(spark, src).collect()
+        jobs.word_count(spark, src, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(r.line_offset for r in rows if r.filename == "cr.txt") == sorted(x for i in range(40) for x in (6 * i, 6 * i + 4))
+    assert sorted((r.line_offset, r.line) for r in rows if r.filename == "bom.txt") == [(0, "a"), (5, "b"), (7, "c")]
+    assert sorted(r.line_offset for r in rows if r.filename == "long.txt") == list(range(0, 2000, 4))
+    assert read_output(tmp_path / "out") == ["a\t41", "b\t41", "c\t41", "w\t500", "x\t500"]
+
+    packed = write_files(tmp_path / "packed", {"a.txt.bz2": bz2.compress(b"g h\ni\n"), "b.txt.gz": gzip.compress(b"\xef\xbb\xbfg\nj")})
+    rows = jobs.located_lines(spark, packed).collect()
+    assert sorted((r.filename, r.line_offset, r.line) for r in rows) == [("a.txt.bz2", 0, "g h"), ("a.txt.bz2", 4, "i"), ("b.txt.gz", 0, "g"), ("b.txt.gz", 5, "j")]
+    jobs.word_count(spark, packed, str(tmp_path / "packed_out"))
+    assert read_output(tmp_path / "packed_out") == ["g\t2", "h\t1", "i\t1", "j\t1"]

@@ -9,10 +9,10 @@
   posting lists, other rows (stale ones too) stay.
 
 Inputs are a file, a folder or a glob. Hidden files (names starting with '_'
-or '.') are skipped, '.gz' files are decompressed, folders are not read
-recursively. Files up to ``LARGE_FILE_BYTES`` are read whole, one row per
-file; larger uncompressed files are read in splits
-(:mod:`wordmill.sources.large_files`), so no file has to fit in one task.
+or '.') are skipped, folders are not read recursively. Files may have any
+size. The first two jobs stream every compressed format that Spark's text
+source knows by its file ending. The index needs byte offsets in the
+decompressed text, so there a '.gz' or '.bz2' file is unpacked as one row.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
+from wordmill.functions import bytes as B
 from wordmill.functions.text import row_key
 from wordmill.operators.dictionary import explode_list, key_value_scan, merge_translations
 from wordmill.operators.index import inverted_index as build_index
@@ -31,40 +31,34 @@ from wordmill.operators.text import tokenize, tokenize_positions, word_count as
 from wordmill.sinks.snapshots import SnapshotTable
 from wordmill.sinks.text import write_kv_text
 from wordmill.sources import files
-from wordmill.sources.large_files import large_file_lines
-
-LARGE_FILE_BYTES = 256 * 1024 * 1024
-
+from wordmill.sources.large_files import COMPRESSED_ENDINGS, plain_file_lines
+from wordmill.workspace import stored
 
-def decoded_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Files under ``input_path`` as decoded rows (path, data, text), one row per file."""
-    return files.decode(files.read_files(spark, input_path))
 
+def text_lines(spark: SparkSession, input_path: str) -> DataFrame:
+    """Column ``line`` with every line of the files under ``input_path``; an invalid byte becomes one U+FFFD."""
+    value = F.col("value")
+    valid = F.is_valid_utf8(value)
+    repaired = B.utf8_per_byte(F.when(~valid, value.cast("binary")))
+    return spark.read.text(input_path).select(F.when(valid, value).otherwise(repaired).alias("line"))
 
-def text_lines(spark: SparkSession, input_path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Every line of the files under ``input_path``: path, filename, line_offset, line.
 
-    The file listing (path and size, no content) decides the route: large
-    uncompressed files are read in splits, all others whole.
-    """
-    listing = spark.read.format("binaryFile").load(input_path).select("path", "length")
-    is_large = (F.col("length") > F.lit(large_file_bytes)) & ~F.col("path").endswith(".gz")
-    large = [r.path for r in listing.where(is_large).select("path").collect()]
-    whole = spark.read.format("binaryFile").load(input_path).where(~is_large).select("path", "content")
-    small_lines = files.lines(files.decode(whole)).select("path", "filename", "line_offset", "line")
-    if not large:
-        return small_lines
-    return small_lines.unionByName(large_file_lines(spark, large))
+def located_lines(spark: SparkSession, input_path: str) -> DataFrame:
+    """Every line with its place: path, filename, line_offset, line. Damaged archives are left out."""
+    names = "*{" + ",".join(COMPRESSED_ENDINGS) + "}"
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", names).load(input_path)
+    is_bz2 = F.col("path").endswith(".bz2")
+    content = F.when(is_bz2, B.bunzip2(F.when(is_bz2, F.col("content")))).otherwise(F.col("content"))
+    unpacked = files.lines(files.decode(archives.select("path", content.alias("content"))))
+    return plain_file_lines(spark, input_path).unionByName(unpacked.select("path", "filename", "line_offset", "line"))
 
 
-def word_count(spark: SparkSession, input_path: str, output: str, large_file_bytes: int = LARGE_FILE_BYTES) -> None:
-    words = tokenize(text_lines(spark, input_path, large_file_bytes))
-    write_kv_text(count_words(words), "word", "cnt", output, sort=True)
+def word_count(spark: SparkSession, input_path: str, output: str) -> None:
+    write_kv_text(count_words(tokenize(text_lines(spark, input_path))), "word", "cnt", output, sort=True)
 
 
-def translation(spark: SparkSession, input_path: str, output: str, large_file_bytes: int = LARGE_FILE_BYTES) -> None:
-    lines = text_lines(spark, input_path, large_file_bytes)
-    merged = merge_translations(explode_list(key_value_scan(lines)))
+def translation(spark: SparkSession, input_path: str, output: str) -> None:
+    merged = merge_translations(explode_list(key_value_scan(text_lines(spark, input_path))))
     write_kv_text(merged, "headword", "merged", output, sort=True)
 
 
@@ -75,12 +69,13 @@ def index_rows(lines: DataFrame) -> DataFrame:
     return idx.select(row_key("word", "filename").alias("row_key"), "word", "filename", "postings", "n_postings")
 
 
-def inverted_index(spark: SparkSession, input_path: str, table_location: str, large_file_bytes: int = LARGE_FILE_BYTES) -> SnapshotTable:
+def inverted_index(spark: SparkSession, input_path: str, table_location: str) -> SnapshotTable:
     table = SnapshotTable(spark, table_location)
-    new = index_rows(text_lines(spark, input_path, large_file_bytes))
+    new = index_rows(located_lines(spark, input_path))
     if table.latest() is None:
         table.write(cluster_by_word(new))
     else:
+        new = stored(new, "new_index_rows")
         table.write(cluster_by_word(upsert(table.read(), new).select(*new.columns)))
     return table
 

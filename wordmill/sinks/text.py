@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.ordering import sort_by_key
 
-# Largest number of file splits whose start ordinals are shipped to every task.
-MAX_BROADCAST_SPLITS = 2_000_000
-
 
 def kv_line(key: Column | str, value: Column | str) -> Column:
     k = F.col(key) if isinstance(key, str) else key

@@ -1,22 +1,22 @@
-"""Splittable reading of large plain-text files, with exact line byte offsets.
+"""Reading plain-text files of any size in splits, with exact line byte offsets.
 
-A file read as one row must fit in a task's memory. Large uncompressed files
-are read instead with Spark's text source split on LF, which hands every task
-a byte range of the file; the source keeps each line's raw bytes (a CR before
-the LF stays in the line) and skips a leading byte order mark.
+A file read as one row must fit in a task's memory. Plain files are read
+instead with Spark's text source split on LF, which hands every task a byte
+range of the file; the source keeps each line's raw bytes (a CR before the LF
+stays in the line) and skips a leading byte order mark.
 
 Offsets come from three parts, none of which shuffles the lines:
 
-* per split: lines and bytes (each line plus its LF) from a small aggregate,
-  collected as one row per split. A split's first line starts where the
-  previous split's last line ended, so running totals over the splits of a
-  file give each split's first offset. The file's size minus its line bytes
-  tells whether a three-byte BOM began the first line; every later line then
-  moves by three bytes.
+* per split: the bytes of its lines (each with its LF), one small row per
+  split. A split's first line starts where the previous split's last line
+  ended, so running totals over the splits of a file give each split's first
+  offset. The file's size minus its line bytes tells whether a three-byte BOM
+  began the first line; every later line then moves by three bytes.
 * within a split: a running total of line lengths in read order, computed by
   an iterator Arrow UDF that keeps its sum across the batches of a task.
 * within an LF line: lone CRs also end lines; those few pieces are measured
-  on a one-byte-per-character view of the bytes.
+  on a one-byte-per-character view of the bytes. Text between two LFs has to
+  fit in a row.
 
 The result has the columns of :func:`wordmill.sources.files.lines`.
 """
@@ -27,13 +27,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordmill.functions import bytes as B
 from wordmill.functions.text import base_name
-from wordmill.sinks.text import MAX_BROADCAST_SPLITS
+
+#: Names of files whose bytes are compressed text.
+COMPRESSED_ENDINGS = (".gz", ".bz2")
 
 
 def running_offsets_in_runs(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -67,55 +69,61 @@ def _offsets_within_split(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]
     yield from running_offsets_in_runs(batches)
 
 
-def _decoded_path(file_path):
+def _decoded_path(file_path: Column) -> Column:
     return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
 
 
-def large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """path, filename, line_offset, line for every line of the given uncompressed files."""
-    raw = spark.read.option("lineSep", "\n").text(paths).select(
+def is_compressed(path: Column) -> Column:
+    gz, bz2 = (path.endswith(ending) for ending in COMPRESSED_ENDINGS)
+    return gz | bz2
+
+
+def _split_starts(raw: DataFrame) -> DataFrame:
+    """For each split of each file, the offset of its first line without a BOM, and the BOM's length."""
+    splits = raw.groupBy("path", "_block", "_size").agg(F.sum("_len").alias("_bytes"))
+    in_file = Window.partitionBy("path")
+    in_order = in_file.orderBy("_block")
+    # The last line counts an LF that it may lack, so the sizes differ by 2 or 3 with a BOM.
+    has_bom = F.col("_size") - F.sum("_bytes").over(in_file) >= 2
+    return splits.select(
+        "path",
+        "_block",
+        (F.sum("_bytes").over(in_order) - F.col("_bytes")).alias("_base"),
+        F.when(has_bom, 3).otherwise(0).alias("_bom"),
+        (F.row_number().over(in_order) == 1).alias("_first"),
+    )
+
+
+def plain_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """path, filename, line_offset, line for every line of the uncompressed files under ``paths``."""
+    text = spark.read.option("lineSep", "\n").text(paths)
+    raw = text.where(~is_compressed(F.col("_metadata.file_path"))).select(
         _decoded_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_size").alias("_size"),
         F.col("value").alias("_v"),
         (F.octet_length("value") + 1).cast("bigint").alias("_len"),
     )
-    splits = raw.groupBy("path", "_block", "_size").agg(F.sum("_len").alias("_bytes")).collect()
-    if len(splits) > MAX_BROADCAST_SPLITS:
-        raise ValueError(f"{len(splits)} file splits is more than {MAX_BROADCAST_SPLITS}")
-    by_file: dict[str, list] = {}
-    for r in splits:
-        by_file.setdefault(r["path"], []).append(r)
-    rows = []
-    for path, parts in by_file.items():
-        parts.sort(key=lambda r: r["_block"])
-        total = sum(r["_bytes"] for r in parts)
-        bom = 3 if parts[0]["_size"] - total >= 2 else 0
-        before = 0
-        for k, r in enumerate(parts):
-            rows.append((path, r["_block"], before, bom, k == 0))
-            before += r["_bytes"]
-    bases = spark.createDataFrame(rows, "path string, _block bigint, _base bigint, _bom bigint, _first boolean")
-    located = raw.withColumn("_within", _offsets_within_split("path", "_block", "_len")).join(
-        F.broadcast(bases), ["path", "_block"]
-    )
+    # One short row per split: fewer bytes than the file listing that planning the scan takes anyway.
+    starts = F.broadcast(_split_starts(raw))
+    located = raw.withColumn("_within", _offsets_within_split("path", "_block", "_len")).join(starts, ["path", "_block"], "left")
+    # The two scans must be split alike; a line without its split stops the job instead of vanishing.
+    base = F.coalesce("_base", F.raise_error(F.lit("the files were split differently in two scans")).cast("bigint"))
     view = F.decode(F.col("_v").cast("binary"), "ISO-8859-1")
     pieces = F.split(view, "\r", -1)
     kept = F.slice(pieces, 1, F.when(view.endswith("\r"), F.size(pieces) - 1).otherwise(F.size(pieces)))
-    # The BOM is part of the file's first line: every later line moves by it.
-    bom_shift = F.when(F.col("_first") & (F.col("_within") == 0), F.lit(0)).otherwise(F.col("_bom"))
-    staged = located.select("path", (F.col("_base") + F.col("_within") + bom_shift).alias("_start"), kept.alias("_pieces"))
-    starts = F.transform(
-        "_pieces",
-        lambda p, i: F.aggregate(F.slice("_pieces", 1, i), F.lit(0).cast("bigint"), lambda acc, x: acc + F.length(x) + 1),
-    )
+    # The BOM is part of the file's first piece: everything after that moves by it.
+    start = F.when(F.col("_first") & (F.col("_within") == 0), F.lit(0)).otherwise(base + F.col("_within") + F.col("_bom"))
+    staged = located.select("path", start.alias("_start"), (base + F.col("_within") + F.col("_bom")).alias("_after_bom"), kept.alias("_pieces"))
+    lengths = F.transform("_pieces", lambda p: F.length(p) + 1)
+    inside = F.coalesce(B.line_starts(F.when(F.size("_pieces") > 1, lengths)), F.array(F.lit(0).cast("bigint")))
     exploded = staged.select(
-        "path", "_start", F.explode(F.arrays_zip(F.col("_pieces").alias("p"), starts.alias("o"))).alias("_l")
+        "path", "_start", "_after_bom", F.explode(F.arrays_zip(F.col("_pieces").alias("p"), inside.alias("o"))).alias("_l")
     )
     as_bytes = F.encode(F.col("_l.p"), "ISO-8859-1")
     as_string = as_bytes.cast("string")
     valid = F.is_valid_utf8(as_string)
     line = F.when(valid, as_string).otherwise(B.utf8_per_byte(F.when(~valid, as_bytes)))
     return exploded.select(
-        "path", base_name("path").alias("filename"), (F.col("_start") + F.col("_l.o")).alias("line_offset"), line.alias("line")
+        "path", base_name("path").alias("filename"), F.when(F.col("_l.o") == 0, F.col("_start")).otherwise(F.col("_after_bom") + F.col("_l.o")).alias("line_offset"), line.alias("line")
     )
