@@ -273,6 +273,15 @@ def test_index_consistency_check_finds_nothing_on_a_consistent_corpus(spark, dat
     assert X.index_consistency_check(spark, data_dir).count() == 0
 
 
+def test_index_disagreements_are_reported_by_word(spark):
+    at = spark.createDataFrame([("f", 0, 0, "a"), ("f", 0, 1, "b"), ("f", 4, 0, "a"), ("f", 4, 1, "c")], "filename string, line_offset long, token_pos long, word string")
+    counts = at.groupBy("word").count().withColumnRenamed("count", "cnt")
+    # b's posting is shifted by one token, one of a's is missing, and d is in the index only
+    rows = [("f", "a", [(0, 0)], 1), ("f", "b", [(0, 2)], 1), ("f", "c", [(4, 1)], 1), ("f", "d", [(9, 9)], 1)]
+    index = spark.createDataFrame(rows, "filename string, word string, postings array<struct<line_offset: long, token_pos: long>>, n_postings long")
+    assert bag(X.index_disagreements(counts, index, at)) == Counter([("a", 2, 1), ("b", 1, 1), ("d", 0, 1)])
+
+
 def test_searches(spark, data_dir, docs):
     from wordmill.plans.corpus import corpus_of
 
@@ -284,8 +293,9 @@ def test_searches(spark, data_dir, docs):
     for p, f, _, off, pos in occ:
         by_path[(p, f)].append((off, pos))
     want = Counter((p, f, len(v), *min(v)) for (p, f), v in by_path.items())
-    assert bag(S.word_lookup(corpus, w)) == want
-    assert S.word_lookup(corpus, "no such token anywhere").count() == 0
+    index = S.path_index(corpus)
+    assert bag(S.word_lookup(index, w)) == want
+    assert S.word_lookup(index, "no such token anywhere").count() == 0
 
     a, b = w, brute.ranked(counts.items(), 2)[1][1]
     phrase = f"{a} \t {b}"
@@ -304,7 +314,7 @@ def test_searches(spark, data_dir, docs):
         t = Counter(brute.TOKEN.findall(brute.decode(data)))
         if all(t[x] for x in set(words)):
             want[(r["path"], brute.base_name(r["path"]), sum(t[x] for x in set(words)))] += 1
-    assert bag(S.boolean_and_search(corpus, words)) == want
+    assert bag(S.boolean_and_search(index, words)) == want
 
 
 def test_dictionary_against_corpus(spark, data_dir, docs):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import dictionary_target, first_space_key, first_space_value, list_items, trim_c0
-from wordmill.operators.dictionary import dictionary_pairs, merge_translations
+from wordmill.operators.dictionary import dictionary_pairs
 from wordmill.plans.dictionary import KEY_VALUE_SQL, PAIRS_SQL
 from wordmill.operators.graph import connected_components
 from wordmill.plans.corpus import corpus_of, corpus_word_counts
@@ -98,31 +98,21 @@ def line_items(dict_lines: DataFrame) -> DataFrame:
 def dictionary_headword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per headword: lines, items, distinct items, volumes and sorted target codes.
 
-    Aggregated per (headword, volume) first, so a headword present in every
-    volume never holds one entry per line in a single group.
+    Distinct items are counted from (headword, item) pairs, which spread a
+    frequent headword over all tasks. Only target codes are ever held as a list.
     """
     li = line_items(load(spark, data_dir, "dict_lines")).where(F.size("items") > 0)
     per_volume = li.groupBy("headword", "source").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.size("items")).alias("n_items"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("_distinct"),
-        F.first("target").alias("target"),
+        F.count(F.lit(1)).alias("n_lines"), F.sum(F.size("items")).alias("n_items"), F.first("target").alias("target")
     )
     grouped = per_volume.groupBy("headword").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_items").alias("n_items"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_distinct")))).cast("bigint").alias("n_distinct"),
         F.count(F.lit(1)).alias("n_volumes"),
         F.sort_array(F.collect_set("target")).alias("targets"),
     )
-    return grouped.select(
-        "headword",
-        F.col("n_lines").cast("bigint").alias("n_lines"),
-        F.col("n_items").cast("bigint").alias("n_items"),
-        "n_distinct",
-        "n_volumes",
-        "targets",
-    )
+    distinct = li.select("headword", F.explode("items").alias("item")).distinct().groupBy("headword").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return grouped.join(distinct, "headword").select("headword", "n_lines", "n_items", "n_distinct", "n_volumes", "targets")
 
 
 def duplicate_translations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +153,7 @@ def headword_target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _headwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headwords with at least one item and their item counts."""
-    return merge_translations(pairs_of(spark, data_dir)).select("headword", "n_items")
+    return pairs_of(spark, data_dir).groupBy("headword").agg(F.count(F.lit(1)).alias("n_items"))
 
 
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Lookups over the corpus: one word, a phrase, all of a set of words.
 
-Each takes its parameter as a plain argument. The registered versions pick a
+Single words are looked up in a stored index, phrases in the text itself. Each
+takes its parameter as a plain argument. The ready-made queries pick a
 parameter from the data itself (the most frequent word, bigram or words), so
 their work grows with the corpus.
 """
@@ -10,19 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import TOKEN_PATTERN, tokens
-from wordmill.plans.corpus import corpus_occurrences, corpus_of, corpus_word_counts
+from wordmill.functions.text import TOKEN_PATTERN, base_name, tokens
+from wordmill.operators.index import inverted_index
+from wordmill.plans.corpus import corpus_occurrences, corpus_of
 from wordmill.sources import files
+from wordmill.workspace import stored
 
 
-def word_lookup(corpus: DataFrame, word: str) -> DataFrame:
+def path_index(corpus: DataFrame) -> DataFrame:
+    """A stored index of the corpus: path, word, postings, n_postings, min_offset.
+
+    Rows are sorted by word within each file, so a lookup by word reads only
+    the row groups that may hold it.
+    """
+    index = inverted_index(corpus_occurrences(corpus), by=("path", "word"))
+    return stored(index.sortWithinPartitions("word", "path"), "path_index")
+
+
+def word_lookup(index: DataFrame, word: str) -> DataFrame:
     """Paths containing ``word`` (exact bytes): filename, cnt, and the first (line_offset, token_pos)."""
-    occ = corpus_occurrences(corpus).where(F.col("word") == F.lit(word))
-    grouped = occ.groupBy("path", "filename").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min(F.struct("line_offset", "token_pos")).alias("_first")
-    )
-    return grouped.select(
-        "path", "filename", "cnt", F.col("_first.line_offset").alias("first_offset"), F.col("_first.token_pos").alias("first_pos")
+    first = F.col("postings")[0]
+    return index.where(F.col("word") == F.lit(word)).select(
+        "path",
+        base_name("path").alias("filename"),
+        F.col("n_postings").alias("cnt"),
+        first["line_offset"].alias("first_offset"),
+        first["token_pos"].alias("first_pos"),
     )
 
 
@@ -47,28 +61,27 @@ def phrase_search(corpus: DataFrame, phrase: str) -> DataFrame:
     return hits.select("path", "line_offset", F.col("token_pos").cast("bigint").alias("token_pos"))
 
 
-def boolean_and_search(corpus: DataFrame, words: list[str]) -> DataFrame:
+def boolean_and_search(index: DataFrame, words: list[str]) -> DataFrame:
     """Paths containing every word of ``words``: path, filename, hits (occurrences of the set's words)."""
     wanted = sorted(set(words))
     if not wanted:
         raise ValueError("the word set must not be empty")
-    toks = files.file_tokens(corpus).where(F.col("word").isin(wanted))
-    grouped = toks.groupBy("path", "filename").agg(
-        F.count(F.lit(1)).alias("hits"), F.count_distinct("word").alias("_distinct")
+    found = index.where(F.col("word").isin(wanted)).groupBy("path").agg(
+        F.sum("n_postings").alias("hits"), F.count(F.lit(1)).alias("_distinct")
     )
-    return grouped.where(F.col("_distinct") == len(wanted)).select("path", "filename", "hits")
+    return found.where(F.col("_distinct") == len(wanted)).select("path", base_name("path").alias("filename"), "hits")
 
 
-def _most_frequent_words(corpus: DataFrame, n: int) -> list[str]:
-    counts = corpus_word_counts(corpus).orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(n)
+def _most_frequent_words(index: DataFrame, n: int) -> list[str]:
+    counts = index.groupBy("word").agg(F.sum("n_postings").alias("cnt")).orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(n)
     return [r.word for r in counts.collect()]
 
 
 def word_lookup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looks up the corpus's most frequent word."""
-    c = corpus_of(spark, data_dir)
-    top = _most_frequent_words(c, 1)
-    return word_lookup(c, top[0] if top else "")
+    index = path_index(corpus_of(spark, data_dir))
+    top = _most_frequent_words(index, 1)
+    return word_lookup(index, top[0] if top else "")
 
 
 def phrase_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +96,5 @@ def phrase_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boolean_and_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files containing all of the corpus's three most frequent words."""
-    c = corpus_of(spark, data_dir)
-    return boolean_and_search(c, _most_frequent_words(c, 3) or [""])
+    index = path_index(corpus_of(spark, data_dir))
+    return boolean_and_search(index, _most_frequent_words(index, 3) or [""])
