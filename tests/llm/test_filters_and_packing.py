@@ -5,11 +5,12 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm import brute
 from wordmill.llm.language_id import identify_languages
 from wordmill.llm.nearest import nearest_neighbours
-from wordmill.llm.packing import WordTokenizer, pack_documents, packing_plan
+from wordmill.llm.packing import pack_documents, packing_plan
 from wordmill.llm.pseudonyms import pseudonymised
 from wordmill.llm.source_mix import mix_report, mixed
 from wordmill.llm.toxicity import toxicity
@@ -130,8 +131,8 @@ def test_packing_plan_holds_every_piece():
 def test_packed_documents_round_trip(spark):
     r = random.Random(7)
     texts = [" ".join("".join(r.choices("abcdeé,!9", k=r.randint(1, 7))) for _ in range(r.randint(0, 400))) for _ in range(60)]
-    texts += ["", None, "a  b\n\n c ", "a<|endoftext|> b", "  x", "x \0, y", "don't it's", "a\u3000 b"]
-    plain = WordTokenizer(TOKENIZER).tokenizer
+    texts += ["", None, "a  b\n\n c ", "a<|endoftext|> b", "  x", "x \0, y", "don't it's", "a\u3000 b", "\u2028\r\n \x85\x1c it'LL 1½٣", "漢字😀é" * 300, "x" * 5000]
+    plain = Tokenizer.from_file(TOKENIZER)
     found = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), TOKENIZER, 256).toPandas()
     for i, pieces in found.sort_values("piece").groupby("doc_id"):
         ids = np.array([*plain.encode(texts[i] or "", add_special_tokens=False).ids, 0], "<u4")

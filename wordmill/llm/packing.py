@@ -12,78 +12,41 @@ piece of a length then finds its place by its number alone.
 
 from __future__ import annotations
 
+import json
 import os
-import string
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.workspace import stored
 
-#: Different words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1_000_000
 #: Pieces that are numbered together, about.
 NUMBERED_TOGETHER = 20_000
+#: How byte-level BPE cuts a text into words, numbers, punctuation and white space before it merges bytes.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-class WordTokenizer:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
 
-    No token of such a tokenizer spans the border between a word and a single
-    space after it, so a text can be cut there. A text with other white space
-    beside a space is encoded in one go.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}  # by word, for the word with a space before it
-        self.ends: dict[str, bytes] = {}  # of punctuation after a letter
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        """The ids of texts as unsigned little-endian 32-bit numbers."""
-        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(code.ids)}I", *code.ids) for code in codes]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encodes new words. Punctuation after a letter has tokens of its own, so it is looked up apart."""
-        split = {}
-        for word in words:
-            bare = word.rstrip(string.punctuation)
-            if len(bare) < len(word) and bare and bare[-1].isalpha() and "<|" not in word:
-                split[word] = (bare, word[len(bare) :])
-        parts = [part for part in dict.fromkeys(split.get(word, (word,))[0] for word in words) if part not in self.known]
-        ends = [end for end in {end for _, end in split.values()} if end not in self.ends]
-        self.known.update(zip(parts, self._encoded([f" {part}" for part in parts]), strict=True))
-        self.ends.update(zip(ends, self._encoded(ends), strict=True))
-        for word, (bare, end) in split.items():
-            self.known[word] = self.known[bare] + self.ends[end]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as unsigned little-endian 32-bit numbers."""
-        first, *words = text.split(" ")
-        if new := [word for word in set(words) if word not in self.known]:
-            if not all(new) or any(word[0].isspace() or word[-1].isspace() for word in new):
-                return self._encoded([text])[0]
-            if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                self.ends.clear()
-                new = list(set(words))
-            self._learn(new)
-        if words and first[-1:].isspace():
-            return self._encoded([text])[0]
-        return self._encoded([first])[0] + b"".join(map(self.known.__getitem__, words))
+def _byte_of_letter() -> dict[str, int]:
+    """Byte-level vocabularies write each byte as one visible letter: its own if it has one, else the next from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return WordTokenizer(path)
+def byte_level_bpe(path: str) -> tiktoken.Encoding:
+    """Loads a byte-level BPE tokenizer stored as JSON. Its ids have to be in the order of its merges."""
+    with open(path, encoding="utf-8") as file:
+        stored_as = json.load(file)
+    letters = _byte_of_letter()
+    special = {token["content"]: token["id"] for token in stored_as["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in stored_as["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -96,11 +59,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer_path).encode
+        tokenizer, end = byte_level_bpe(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, piece, start, length, ids = [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
-                tokens = encode(text.as_py() or "") + struct.pack("<I", end_id)
+                tokens = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4", copy=False).tobytes() + end
                 n = len(tokens) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
