@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 
 from wordmill.streaming import logs as log_streams
 from wordmill.streaming.logs import kept_lines, read_table
@@ -75,3 +76,18 @@ def test_windowed_counts_keep_late_lines(spark, tmp_path):
     assert got[(T0, "the")] == 2
     assert got[(at(150).replace(minute=0), "end")] == 1
     assert not any(w == "x" for _, w in got)
+
+
+def test_hourly_counts_take_lines_of_any_lateness(spark, tmp_path):
+    source, kept, hourly = tmp_path / "relay", str(tmp_path / "kept"), str(tmp_path / "hourly")
+    source.mkdir()
+    # made up for the test: a clock far ahead, then a line written 40 days before
+    waves = [[("a.log", 0, "now", at(0), at(1))], [("a.log", 9, "ahead", at(60 * 24 * 400), at(2))], [("b.log", 0, "now old", at(-60 * 24 * 40), at(3))]]
+    for i, wave in enumerate(waves):
+        write_wave(str(source), i, wave)
+        log_streams.run_dedup(spark, str(source), kept, str(tmp_path / "ck1"))
+        log_streams.run_windowed_counts(spark, kept, hourly, str(tmp_path / "ck2"))
+    got = {(r.window_start, r.word): r.cnt for r in read_table(spark, hourly).collect()}
+    assert got == {(at(0), "now"): 1, (at(60 * 24 * 400), "ahead"): 1, (at(-60 * 24 * 40), "now"): 1, (at(-60 * 24 * 40), "old"): 1}
+    with pytest.raises(ValueError, match="another|own"):
+        log_streams.run_windowed_counts(spark, kept, hourly, str(tmp_path / "ck3"))

@@ -26,13 +26,13 @@ from wordmill.functions import bytes as B
 from wordmill.functions.text import row_key
 from wordmill.operators.dictionary import explode_list, key_value_scan, merge_translations
 from wordmill.operators.index import inverted_index as build_index
-from wordmill.operators.index import cluster_by_word, upsert
+from wordmill.operators.index import cluster_by_word
 from wordmill.operators.text import tokenize, tokenize_positions, word_count as count_words
-from wordmill.sinks.snapshots import SnapshotTable
+from wordmill.plans.index import index_table
+from wordmill.sinks.keyed import KeyedTable
 from wordmill.sinks.text import write_kv_text
 from wordmill.sources import files
 from wordmill.sources.large_files import COMPRESSED_ENDINGS, plain_file_lines
-from wordmill.workspace import stored
 
 
 def text_lines(spark: SparkSession, input_path: str) -> DataFrame:
@@ -69,14 +69,10 @@ def index_rows(lines: DataFrame) -> DataFrame:
     return idx.select(row_key("word", "filename").alias("row_key"), "word", "filename", "postings", "n_postings")
 
 
-def inverted_index(spark: SparkSession, input_path: str, table_location: str) -> SnapshotTable:
-    table = SnapshotTable(spark, table_location)
-    new = index_rows(located_lines(spark, input_path))
-    if table.latest() is None:
-        table.write(cluster_by_word(new))
-    else:
-        new = stored(new, "new_index_rows")
-        table.write(cluster_by_word(upsert(table.read(), new).select(*new.columns)))
+def inverted_index(spark: SparkSession, input_path: str, table_location: str) -> KeyedTable:
+    table = index_table(spark, table_location)
+    table.write(cluster_by_word(index_rows(located_lines(spark, input_path))))
+    table.compact_if_due()
     return table
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import dictionary_target, first_space_key, first_space_value, list_items, trim_c0
+from wordmill.functions.text import dictionary_target, first_space_key, first_space_value, list_items, tokens, trim_c0
 from wordmill.operators.dictionary import dictionary_pairs
 from wordmill.plans.dictionary import KEY_VALUE_SQL, PAIRS_SQL
 from wordmill.operators.graph import connected_components
 from wordmill.plans.corpus import corpus_of, corpus_word_counts
 from wordmill.operators.ordering import top_by_count
 from wordmill.plans.corpus_reports import word_count_by_lang_df
+from wordmill.sources import files
 from wordmill.sources.tables import load
+from wordmill.workspace import stored
 
 # SQL over table dict_lines: per-headword profile.
 HEADWORD_STATS_SQL = f"""
@@ -174,6 +176,52 @@ def untranslated_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame
     return top_by_count(missing, 100).select("rank", "word", "cnt")
 
 
+def _one_character_less(words: DataFrame, column: str) -> DataFrame:
+    """Each word with each of its characters left out: ``at`` (from 1) and ``rest``."""
+    at = words.select("*", F.explode(F.sequence(F.lit(1), F.length(column))).alias("at")).where(F.length(column) > 0)
+    left, right = F.substring(column, F.lit(1), F.col("at") - 1), F.substring(column, F.col("at") + 1, F.length(column))
+    return at.withColumn("rest", F.concat(left, right))
+
+
+def one_character_apart(words: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs of ``word`` and ``headword`` that differ by one character inserted, deleted or replaced.
+
+    Such words are equal once that character is left out, so equal strings are
+    joined and words aren't compared with each other. Equal words don't match.
+    """
+    fewer, fewer_heads = _one_character_less(words, "word"), _one_character_less(heads, "headword")
+    replaced = fewer.join(fewer_heads, ["at", "rest"]).where("word != headword")
+    longer = fewer.join(heads, F.col("rest") == F.col("headword"))
+    shorter = words.join(fewer_heads, F.col("word") == F.col("rest"))
+    pairs = [found.select(*words.columns, "headword") for found in (replaced, longer, shorter)]
+    return pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct()
+
+
+def fuzzy_headword_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For corpus words without an entry, the headwords one character away: likely misspellings and inflected forms."""
+    heads = stored(_headwords(spark, data_dir).select("headword"), "headwords")
+    counts = corpus_word_counts(corpus_of(spark, data_dir))
+    unknown = stored(counts.join(heads, F.col("word") == F.col("headword"), "left_anti"), "unknown_words")
+    return one_character_apart(unknown, heads.where("headword != ''")).select("word", "headword", "cnt")
+
+
+def concordance(lines: DataFrame, heads: DataFrame, width: int = 5) -> DataFrame:
+    """Every occurrence of a headword in ``lines`` with up to ``width`` tokens before and after it in its line."""
+    split = lines.select("path", "line_offset", tokens("line").alias("_tokens"))
+    each = split.select("*", F.posexplode("_tokens").alias("_at", "word"))
+    first = F.greatest(F.col("_at") - width, F.lit(0))
+    before = F.array_join(F.slice("_tokens", first + 1, F.col("_at") - first), " ")
+    after = F.array_join(F.slice("_tokens", F.col("_at") + 2, F.lit(width)), " ")
+    placed = each.select("word", "path", "line_offset", F.col("_at").cast("bigint").alias("token_pos"), before.alias("before"), after.alias("after"))
+    return placed.join(heads.select(F.col("headword").alias("word")), "word", "left_semi")
+
+
+def concordance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the concordance of the corpus as a table in the order of its words, and returns the table's rows."""
+    found = concordance(files.lines(corpus_of(spark, data_dir)), _headwords(spark, data_dir))
+    return stored(found.orderBy("word", "path", "line_offset", "token_pos"), "concordance")
+
+
 def bad_dictionary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary lines with a problem: empty_headword, no_items, tab_in_headword or empty_items (first applies)."""
     li = line_items(load(spark, data_dir, "dict_lines"))

@@ -57,8 +57,8 @@ class SnapshotTable:
         """Highest version number of any folder, committed or not (0 when none)."""
         return max((int(m.group(1)) for _, m in self._version_dirs() if m), default=0)
 
-    def committed(self) -> list[Snapshot]:
-        """Committed versions, oldest first."""
+    def committed(self, after: int = 0) -> list[Snapshot]:
+        """Committed versions above ``after``, oldest first."""
         root, fs, jvm = self._fs()
         if not fs.exists(root):
             return []
@@ -68,7 +68,7 @@ class SnapshotTable:
                 continue
             name = status.getPath().getName()
             m = _VERSION_DIR.match(name)
-            if not m:
+            if not m or int(m.group(1)) <= after:
                 continue
             if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
                 continue

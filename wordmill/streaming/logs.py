@@ -28,16 +28,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordmill.functions.text import tokens
 from wordmill.plans.log_reports import LATE_AFTER_SECONDS, delay_seconds
-from wordmill.sinks.snapshots import SnapshotTable
-from wordmill.streaming.maintained import upsert_sink
+from wordmill.streaming.maintained import batch_sink, maintained_table
 
 LOG_SCHEMA = "path string, line_offset bigint, line string, written_at timestamp, received_at timestamp"
 KEPT_SCHEMA = LOG_SCHEMA + ", kind string, copies bigint"
 STATE_SCHEMA = "offsets array<bigint>"
 
-WINDOW_LATENESS = "4 days 1 hour"
-
-
 OFFSET_BUCKET_BITS = 16
 
 
@@ -127,7 +123,7 @@ def kept_lines(spark: SparkSession, kept_dir: str) -> DataFrame:
 
 def _run_update(query_df: DataFrame, location: str, keys: tuple[str, ...], checkpoint: str, available_now: bool):
     spark = query_df.sparkSession
-    writer = query_df.writeStream.outputMode("update").foreachBatch(upsert_sink(spark, location, keys))
+    writer = query_df.writeStream.outputMode("update").foreachBatch(batch_sink(spark, location, checkpoint, keys))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return _finish(writer.start(), available_now)
@@ -141,18 +137,16 @@ def run_word_counts(spark: SparkSession, kept_dir: str, counts_dir: str, checkpo
 
 
 def run_windowed_counts(spark: SparkSession, kept_dir: str, counts_dir: str, checkpoint: str, available_now: bool = True):
-    """Stage 2: token counts per writing hour; window state is held four days past the latest writing time."""
+    """Stage 2: token counts per writing hour. A line counts however late it is, so the counts of all hours stay in the state store."""
     lines = read_kept_stream(spark, kept_dir).where(F.col("written_at").isNotNull())
-    lines = lines.withWatermark("written_at", WINDOW_LATENESS)
     words = lines.select(F.window("written_at", "1 hour").start.alias("window_start"), F.explode(tokens("line")).alias("word"))
     counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
     return _run_update(counts, counts_dir, ("window_start", "word"), checkpoint, available_now)
 
 
 def run_path_activity(spark: SparkSession, kept_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Stage 2: lines, tokens and late lines per (path, writing hour)."""
+    """Stage 2: lines, tokens and late lines per (path, writing hour), however late they are."""
     lines = read_kept_stream(spark, kept_dir).where(F.col("written_at").isNotNull())
-    lines = lines.withWatermark("written_at", WINDOW_LATENESS)
     grouped = lines.groupBy("path", F.window("written_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.size(tokens("line"))).cast("bigint").alias("n_tokens"),
@@ -172,4 +166,4 @@ def run_late_lines(spark: SparkSession, kept_dir: str, out_dir: str, checkpoint:
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    return SnapshotTable(spark, location).read()
+    return maintained_table(spark, location).read()
