@@ -38,6 +38,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in brute.near_groups(docs).values()}
 
 
+def test_a_text_and_its_shortened_copy_are_near_duplicates(spark):
+    r = random.Random(3)
+    texts = [prose(r, r.randint(60, 160)).split(" ") for _ in range(150)]
+    texts += [t[: round(len(t) * r.uniform(0.75, 0.85))] for t in texts]
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.near_groups(docs)
+
+
 def test_near_duplicates_of_repeated_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (0, "x")], "doc_id long, text string")
     found = [(r.doc_id, r.component_id) for r in near_duplicate_groups(df).collect()]

@@ -12,7 +12,8 @@ keep it sparse without losing a pair:
   multiplied. Shingles of very many documents come last in the order.
 * A pair whose count over these columns cannot reach the required overlap,
   even if all remaining shingles agree, is discarded before verification. Those
-  of a set's first shingles that no other set has are known not to agree.
+  of a set's first shingles that are not among any other set's first ones don't
+  agree either, except for as many as a larger set can hold further back.
 
 The incidence entries travel in blocks of the hash range, as packed arrays.
 An entry whose shingle repeats inside one task is known to be shared and is
@@ -187,13 +188,27 @@ def _needed(t: Fraction, na: Column, nb: Column) -> Column:
     return ((total - total % whole) / whole).cast("long")
 
 
+def _can_share_enough(t: Fraction) -> Column:
+    """Whether the sets x and y may share as many shingles as they must, going by each one's ``most``.
+
+    What ``most`` leaves out of a set may still stand behind the first shingles of
+    its partner. Behind them a larger partner has room for more than the set
+    itself has there, and by no more than that the two can share over ``most``.
+    """
+    behind = lambda s: F.expr(f"({t.numerator} * {s}.n + {t.denominator - 1}) div {t.denominator}")
+    x = F.col("x.most") + F.greatest(F.lit(0), behind("y") - behind("x"))
+    y = F.col("y.most") + F.greatest(F.lit(0), behind("x") - behind("y"))
+    return F.least(x, y) >= _needed(t, F.col("x.n"), F.col("y.n"))
+
+
 def _possible(met: DataFrame, t: Fraction) -> DataFrame:
     """Pairs that may still be similar, with the number of columns they met in, from one row per pair and column.
 
-    The sets x and y are structs: set_id, n (size), and most (shingles that another set may have).
+    The sets x and y are structs: set_id, n (size), and most (its shingles without those of
+    its first ones that are not among any other set's first ones).
     """
     nx, ny = F.col("x.n"), F.col("y.n")
-    met = met.where((F.least(nx, ny) * t.denominator >= F.greatest(nx, ny) * t.numerator) & (F.least("x.most", "y.most") >= _needed(t, nx, ny)))
+    met = met.where((F.least(nx, ny) * t.denominator >= F.greatest(nx, ny) * t.numerator) & _can_share_enough(t))
     rest = F.expr(f"({t.numerator} * greatest(x.n, y.n) + {t.denominator - 1}) div {t.denominator} - 1")
     return met.groupBy("x", "y").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") + rest >= _needed(t, nx, ny))
 
@@ -267,8 +282,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     # Of a column's main component, no two members meet again.
     x = entries.where("component <> main").select("shingle", one.alias("x"), F.col("component").alias("cx"))
     y = entries.select("shingle", one.alias("y"), F.col("component").alias("cy"), (F.col("component") == F.col("main")).alias("in_main"))
-    possible = F.least("x.most", "y.most") >= _needed(t, F.col("x.n"), F.col("y.n"))
-    met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.set_id") < F.col("y.set_id"))) & possible)
+    met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.set_id") < F.col("y.set_id"))) & _can_share_enough(t))
     met = _possible(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), t)
     links = stored(links.unionByName(_verified(met.select(*_ids()), docs, rows, width, t)), "all_links")
 
