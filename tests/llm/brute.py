@@ -33,6 +33,20 @@ def near_groups(docs):
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def without_repeats(docs, least=20):
+    """doc_id -> words left when each run of ``least`` words stays only where it stands first."""
+    first, left = {}, {}
+    for i, text in sorted(docs):
+        found = words(text)
+        gone = set()
+        for at in range(len(found) - least + 1):
+            doc, place = first.setdefault(tuple(w.lower() for w in found[at : at + least]), (i, at))
+            if doc != i or at >= place + least:
+                gone.update(range(at, at + least))
+        left[i] = [w for at, w in enumerate(found) if at not in gone]
+    return left
+
+
 def exact_groups(docs):
     """doc_id -> (id that stays, group size)."""
     groups = {}

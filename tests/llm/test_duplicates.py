@@ -85,3 +85,16 @@ def test_repeated_passages_go_and_new_text_stays(spark):
             assert len(row.text.encode()) == len(given) - sum(c.end - c.start for c in cuts)
         else:
             assert (row.text, row.removed_words) == (texts[row.doc_id], 0)
+
+
+def test_every_passage_of_twenty_words_goes_to_the_word(spark):
+    r = random.Random(4)
+    passages = [prose(r, n) for n in range(15, 60) for _ in range(6)]
+    # Made-up passages that repeat a word or a short phrase.
+    passages += [" ".join([prose(r, n)] * (120 // n)) for n in (1, 1, 2, 3, 7, 30)]
+    rows = [(2 * i + k, f"{prose(r, r.randint(0, 50))} {p.upper() if k else p}\n{prose(r, r.randint(0, 30))}") for i, p in enumerate(passages) for k in range(2)]
+    rows += [(5000 + i, t) for i, t in enumerate([rows[0][1], rows[90][1], "", " ", prose(r, 19), prose(r, 20)])]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = brute.without_repeats(rows)
+    assert {row.doc_id: brute.words(row.text) for row in found} == left
+    assert {row.doc_id: row.removed_words for row in found} == {i: len(brute.words(t)) - len(left[i]) for i, t in rows}

@@ -1,16 +1,21 @@
-"""Removal of passages that repeat across documents, by content-defined chunks.
-
-A gear hash rolls over the bytes of a text and depends on the last few only.
-Where some of its bits are zero the text is cut, at the next white space. Equal
-passages are therefore cut alike wherever they stand: an insertion moves the
-cuts after it along and changes only the chunk it falls into. Chunks are
-compared by digest; the first document that holds a chunk keeps it, and longer
-runs of chunks that stand elsewhere first are removed.
+"""Removal of passages that repeat across documents, found by their runs of ``LEAST_WORDS`` words.
+
+A passage repeats where a run of so many words stands elsewhere too, so every
+run would have to be compared with all others. Two steps spare most of that:
+
+* Each run is marked by the least hash among the shorter runs inside it. Equal
+  runs have equal marks wherever they stand, and neighbours mostly share theirs.
+  Such neighbours form a piece. Only pieces whose mark occurs again can repeat.
+* Of equal pieces the first one stands for all; the runs of the others are known
+  to repeat. Single runs are compared only between different pieces with the same
+  mark, which are found where passages begin, end or were edited.
+
+The first document that holds a run keeps it; the words of all later ones are removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,83 +25,155 @@ from pyspark.sql import functions as F
 from wordmill.llm.shingles import mix, text_chunks, word_hashes
 from wordmill.workspace import stored
 
-#: A cut follows where this many bits of the hash are zero: a chunk has about 2 ** CUT_BITS bytes.
-CUT_BITS = 5
-#: Bytes that a place's hash depends on: a power of two.
-REACH = 16
-#: Two places that ask for a cut are at least this far apart, or the second is ignored.
-LEAST_GAP = 8
-#: Words that a run of repeated chunks must have to be removed.
+#: Consecutive words that must stand elsewhere to be removed.
 LEAST_WORDS = 20
-
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-
-
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """The rolling hash after each byte: the gear values of the last REACH bytes, each doubled once per byte since."""
-    h, width = _GEAR[data], 1
-    while width < REACH:
-        h[width:] += h[:-width].copy() << np.uint32(width)
-        width *= 2
-    return h
-
-
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Where the chunks of one text begin, its start included."""
-    asked = np.flatnonzero((gear_hash(data) >> np.uint32(REACH - CUT_BITS)) & np.uint32(2**CUT_BITS - 1) == 0)
-    asked = asked[np.diff(asked, prepend=-LEAST_GAP) >= LEAST_GAP]
-    gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    at = np.searchsorted(gaps, asked)
-    return np.unique(np.concatenate([[0], gaps[at[at < len(gaps)]]]))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """row, start, length in bytes, words and digest of every chunk. The digest is that of its words."""
+#: Words of the shorter runs that mark a run.
+MARK_WORDS = 8
+#: Shorter runs inside a run, and the most runs of a piece.
+MARKS = LEAST_WORDS - MARK_WORDS + 1
+#: Pieces gathered in a task before they are packed.
+PACK_PIECES = 1_000_000
+#: Bytes of text whose pieces are aimed at in a block.
+BLOCK_TEXT = 50_000_000
+
+Batches = Iterator[pa.RecordBatch]
+
+_PIECE = np.dtype([("mark", np.int64), ("digest", np.int64), ("row", np.int64), ("place", np.int32), ("runs", np.int32), ("known", np.uint8)])
+
+
+def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` consecutive words."""
+    runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for j, factor in enumerate(mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)):
+        runs += words[j : j + len(runs)] * factor
+    return mix(runs)
+
+
+def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For all runs of many texts at once: text, place (number of the first word) and mark; then all words and the runs' starts among them."""
+    at = 0
+    for data, offsets in text_chunks(texts):
+        if len(data):
+            words, _, first = word_hashes(data, offsets)
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+            short = _run_hashes(words, MARK_WORDS)
+            n = max(0, len(words) - LEAST_WORDS + 1)
+            marks = short[:n].copy()
+            for j in range(1, MARKS):
+                np.minimum(marks, short[j : j + n], out=marks)
+            starts = np.flatnonzero(text[:n] == text[LEAST_WORDS - 1 :])
+            text = text[starts]
+            yield at + text, starts - first[text], marks[starts].view(np.int64), words, starts
+        at += len(offsets) - 1
+
+
+def _pieces(rows: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Neighbouring runs of a text with the same mark, at most ``MARKS`` together."""
+    for text, place, marks, words, starts in _runs(texts):
+        if not len(marks):
+            continue
+        new = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])))
+        sizes = np.diff(new, append=len(marks))
+        parts = -(-sizes // MARKS)
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        at = np.repeat(new, parts) + part * MARKS
+        found = np.zeros(len(at), _PIECE)
+        found["runs"] = np.diff(at, append=len(marks))
+        digests = _run_hashes(words, LEAST_WORDS)[starts]
+        # The first and the last run hold all words of a piece.
+        ends = mix(digests[at + found["runs"] - 1] + found["runs"].astype(np.uint64))
+        found["digest"] = mix(digests[at] + ends).view(np.int64)
+        found["mark"], found["row"], found["place"] = marks[at], rows[text[at]], place[at]
+        yield found
+
+
+def _pack(blocks: int) -> Callable[[Batches], Batches]:
+    """Pieces in blocks by their mark. One whose mark repeats inside a task is known to be needed and is dealt out evenly."""
+
+    def packed(held: list[np.ndarray]) -> Batches:
+        pieces = np.concatenate(held)
+        pieces = pieces[np.argsort(pieces["mark"], kind="stable")]
+        same = pieces["mark"][1:] == pieces["mark"][:-1]
+        repeats = np.append(False, same)
+        # 0: must meet another one in its block; 1: repeats, and tells its block so; 2: repeats, may go anywhere
+        pieces["known"] = np.where(repeats, 2, np.append(same, False))
+        block = np.where(repeats, np.arange(len(pieces)), pieces["mark"] >> 7) % blocks
+        order = np.argsort(block, kind="stable")
+        cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+        for b in np.flatnonzero(np.diff(cuts)):
+            yield pa.record_batch({"block": pa.array([b], pa.int32()), "pieces": pa.array([pieces[order[cuts[b] : cuts[b + 1]]].tobytes()], pa.binary())})
+
+    def run(batches: Batches) -> Batches:
+        held, size = [], 0
+        for batch in batches:
+            for found in _pieces(batch.column("row").to_numpy(), batch.column("text")):
+                held.append(found)
+                size += len(found)
+                if size >= PACK_PIECES:
+                    yield from packed(held)
+                    held, size = [], 0
+        if held:
+            yield from packed(held)
+
+    return run
+
+
+def _with_equal_marks(block: pa.Table) -> pa.Table:
+    """The pieces of one block whose mark occurs again."""
+    pieces = np.concatenate([np.frombuffer(x.as_py(), _PIECE) for x in block.column("pieces")])
+    home = pieces["known"] < 2
+    _, inverse, counts = np.unique(pieces["mark"][home], return_inverse=True, return_counts=True)
+    again = counts > 1
+    again[inverse[pieces["known"][home] == 1]] = True
+    keep = ~home
+    keep[home] = again[inverse]
+    return pa.table({name: np.ascontiguousarray(pieces[name][keep]) for name in ("mark", "digest", "row", "place", "runs")})
+
+
+def _marked_runs(batches: Batches) -> Batches:
+    """doc_id, row, place and digest of the runs that have one of the given marks."""
     for batch in batches:
-        at = 0
-        for data, offsets in text_chunks(batch.column("text")):
-            starts = [o + _cuts(data[o:e]) for o, e in zip(offsets[:-1], offsets[1:], strict=True) if e > o]
-            filled = np.flatnonzero(np.diff(offsets))
-            if not starts:
-                at += len(offsets) - 1
-                continue
-            text = np.repeat(filled, [len(s) for s in starts])
-            starts = np.concatenate(starts)
-            edges = np.append(starts, len(data))
-            words, _, first = word_hashes(data, edges)
-            place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
-            sums = np.zeros(len(words) + 1, np.uint64)
-            np.cumsum(mix(words + mix(place.astype(np.uint64))), out=sums[1:])
-            digest = mix(sums[first[1:]] - sums[first[:-1]])
-            rows = batch.column("row").to_numpy()[at + text]
-            length = np.minimum(edges[1:], offsets[text + 1]) - starts
+        # A mark that one text was given is given to every text that has it.
+        wanted = np.unique(batch.column("marks").flatten().to_numpy())
+        rows = batch.column("row").to_numpy()
+        for text, place, marks, words, starts in _runs(batch.column("text")):
+            found = np.isin(marks, wanted)
+            text = text[found]
+            digests = _run_hashes(words, LEAST_WORDS)[starts[found]].view(np.int64)
             yield pa.record_batch({
-                "row": rows, "start": (starts - offsets[text]).astype(np.int32), "length": length.astype(np.int32),
-                "words": np.diff(first).astype(np.int32), "digest": digest.view(np.int64),
+                "doc_id": batch.column("doc_id").take(pa.array(text)), "row": rows[text],
+                "place": place[found].astype(np.int32), "digest": digests,
             })
-            at += len(offsets) - 1
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts the runs of repeated chunks with enough words out of each text."""
+def _cut(data: bytes, places: np.ndarray, runs: np.ndarray) -> tuple[list[int], int]:
+    """Where the removed bytes begin and end, in turn, and how many words they hold. White space goes with the word after it."""
+    values = np.frombuffer(data, np.uint8)
+    gap = (values == 0x20) | ((values >= 0x09) & (values <= 0x0D))
+    ends = np.flatnonzero(~gap & np.append(gap[1:], True)) + 1
+    change = np.zeros(len(ends) + 1, np.int64)
+    np.add.at(change, places, 1)
+    np.add.at(change, places + runs + LEAST_WORDS - 1, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    bounds = np.concatenate([[0], ends])
+    bounds[-1] = len(data)
+    return bounds[edges].tolist(), int((edges[1::2] - edges[::2]).sum())
+
+
+def _without(batches: Batches) -> Batches:
+    """Cuts the repeated runs out of each text."""
     for batch in batches:
         texts, removed, spans = [], [], []
-        for text, chunks in zip(batch.column("text").to_pylist(), batch.column("chunks").to_pylist(), strict=True):
-            runs: list[list[int]] = []
-            for c in sorted(chunks or [], key=lambda c: c["start"]):
-                if runs and runs[-1][1] == c["start"]:
-                    runs[-1][1] += c["length"]
-                    runs[-1][2] += c["words"]
-                else:
-                    runs.append([c["start"], c["start"] + c["length"], c["words"]])
-            runs = [r for r in runs if r[2] >= LEAST_WORDS]
-            if runs:
+        for text, places in zip(batch.column("text").to_pylist(), batch.column("places"), strict=True):
+            cuts, words = [], 0
+            if places.is_valid:
                 data = text.encode()
-                edges = [0, *(x for r in runs for x in r[:2]), len(data)]
+                cuts, words = _cut(data, *(places.values.field(k).to_numpy() for k in ("place", "runs")))
+                edges = [0, *cuts, len(data)]
                 text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
             texts.append(text)
-            removed.append(sum(r[2] for r in runs))
-            spans.append([{"start": r[0], "end": r[1]} for r in runs])
+            removed.append(words)
+            spans.append([{"start": a, "end": b} for a, b in zip(cuts[::2], cuts[1::2], strict=True)])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(spans, kind)],
@@ -104,27 +181,47 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _compared(found: DataFrame, name: str) -> DataFrame:
+    """Adds ``repeats``: whether the same digest stands earlier.
+
+    Within a text the first one stays, so one that overlaps it is no repetition.
+    """
+    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    # Stored, as only a join of two plain tables can split the rows of a very common digest.
+    first = stored(first.where("n > 1").select("digest", "first"), name)
+    repeats = F.expr(f"first IS NOT NULL AND (row <> first.row OR place >= first.place + {LEAST_WORDS})")
+    return found.join(first, "digest", "left").withColumn("repeats", repeats)
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Removes from each text the passages that an earlier document holds, or the same one further up.
 
     "Earlier" means a smaller ``doc_id``, null first. Returns one row per input row:
     ``doc_id``, the remaining ``text``, ``removed_words`` and ``removed`` (the
-    removed byte ranges of the given text). Only runs of repeated chunks with
-    at least ``LEAST_WORDS`` words are removed; shorter ones are common turns of
+    removed byte ranges of the given text). Every passage of at least
+    ``LEAST_WORDS`` words is removed, to the word; shorter ones are common turns of
     phrase. Words are compared without regard to A-Z case and white space.
-    Of exact copies the first document keeps its text and the others are left
-    empty; fully repeated rows are one document. Null texts stay null.
+    Of exact copies with so many words the first document keeps its text and the
+    others are left empty; fully repeated rows are one document. Null texts stay null.
     """
     docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    chunks = docs.select("row", "text").mapInArrow(_chunks, "row long, start int, length int, words int, digest long")
-    chunks = stored(chunks.where("words > 0"), "chunks")
-    order = docs.select("row", "doc_id").distinct()
-    # Which chunks repeat is known after one aggregation; only those are looked at again.
-    repeated = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
-    repeated = stored(chunks.join(repeated, "digest").join(order, "row"), "repeated_chunks")
-    first = repeated.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"))
-    later = repeated.join(first, "digest").where("row <> first.row OR start <> first.start")
-    later = later.select("row", "start", "length", "words").distinct().groupBy("row").agg(F.collect_list(F.struct("start", "length", "words")).alias("chunks"))
     kind = docs.schema["doc_id"].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT + 1)
+    packs = docs.select("row", "text").mapInArrow(_pack(blocks), "block int, pieces binary")
+    pieces = packs.groupBy("block").applyInArrow(_with_equal_marks, "mark long, digest long, row long, place int, runs int")
+    pieces = stored(stored(pieces, "pieces").join(docs.select("row", "doc_id").distinct(), "row"), "placed_pieces")
+
+    pieces = stored(_compared(pieces, "first_pieces").select("row", "place", "runs", "mark", "repeats"), "compared_pieces")
+
+    others = pieces.where("NOT repeats")
+    again = stored(others.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
+    wanted = others.join(again, "mark").groupBy("row").agg(F.collect_set("mark").alias("marks"))
+    runs = docs.join(wanted, "row").select("doc_id", "row", "text", "marks")
+    runs = stored(runs.mapInArrow(_marked_runs, f"doc_id {kind}, row long, place int, digest long"), "marked_runs")
+    runs = _compared(runs, "first_runs").where("repeats")
+
+    later = pieces.where("repeats").select("row", "place", "runs").unionByName(runs.select("row", "place", F.lit(1).alias("runs")))
+    later = later.groupBy("row").agg(F.collect_set(F.struct("place", "runs")).alias("places"))
     result = f"doc_id {kind}, text string, removed_words long, removed array<struct<start: long, end: long>>"
-    return docs.join(later, "row", "left").select("doc_id", "text", "chunks").mapInArrow(_without, result)
+    return docs.join(later, "row", "left").select("doc_id", "text", "places").mapInArrow(_without, result)
