@@ -51,7 +51,9 @@ def test_near_duplicates_of_repeated_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (0, "x")], "doc_id long, text string")
     found = [(r.doc_id, r.component_id) for r in near_duplicate_groups(df).collect()]
     assert sorted(found, key=str) == [(0, 0), (1, 1), (1, 1), (None, 1)]
-    assert near_duplicate_groups(df.limit(0)).count() == 0
+    none = near_duplicate_groups(df.limit(0))
+    assert none.count() == 0
+    assert none.columns == ["doc_id", "n_shingles", "set_id", "component_id"]
 
 
 def test_exact_duplicates_with_any_digest(spark):

@@ -239,11 +239,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     documents link when the Jaccard similarity of their sets of distinct
     ``width``-word shingles is at least ``similarity``. Returns one row per
     input row: ``doc_id``, ``n_shingles`` (the size of its set), ``set_id``
-    (equal for equal sets; null without words), ``component_id`` (the least
-    ``doc_id`` that links reach, itself included) and ``n_links`` (other
-    distinct sets it was found to link with; links inside one component are
-    not all looked up). A null or blank text links with nothing. Repeated rows
-    are returned as often as they occur. An empty table gives an empty result.
+    (equal for equal sets; null without words) and ``component_id`` (the least
+    ``doc_id`` that links reach, itself included). A null or blank text links
+    with nothing. Repeated rows are returned as often as they occur. An empty
+    table gives an empty result.
     """
     t = Fraction(similarity)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", _row_key())
@@ -286,14 +285,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     met = _possible(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), t)
     links = stored(links.unionByName(_verified(met.select(*_ids()), docs, rows, width, t)), "all_links")
 
-    degrees = links.select(F.col("a").alias("set_id")).unionByName(links.select(F.col("b").alias("set_id"))).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
-    groups = connected_components(links).withColumnRenamed("node", "set_id").join(degrees, "set_id", "left")
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
     placed = ids.join(doc_facts.groupBy("row").agg(F.first("set_id").alias("set_id"), F.first("n").alias("n_shingles")), "row")
     placed = stored(placed.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "placed")
     least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("_least"))
-    return placed.join(least, "component", "left").select(
-        "doc_id", "n_shingles", "set_id", F.coalesce("_least", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return placed.join(least, "component", "left").select("doc_id", "n_shingles", "set_id", F.coalesce("_least", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, similarity: str = "0.75") -> DataFrame:

@@ -69,7 +69,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, directly or through others."""
-    return near_duplicate_groups(load(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
+    return near_duplicate_groups(load(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
