@@ -16,15 +16,18 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.workspace import stored
 
+if TYPE_CHECKING:
+    import tiktoken
+
 #: Pieces that are numbered together, about.
 NUMBERED_TOGETHER = 20_000
 #: How byte-level BPE cuts a text into words, numbers, punctuation and white space before it merges bytes.
@@ -41,6 +44,8 @@ def _byte_of_letter() -> dict[str, int]:
 @lru_cache(maxsize=1)
 def byte_level_bpe(path: str) -> tiktoken.Encoding:
     """Loads a byte-level BPE tokenizer stored as JSON. Its ids have to be in the order of its merges."""
+    import tiktoken  # only the tokenizing operators need it
+
     with open(path, encoding="utf-8") as file:
         stored_as = json.load(file)
     letters = _byte_of_letter()

@@ -20,9 +20,12 @@ from wordmill.llm.nearest import nearest_neighbours
 from wordmill.llm.packing import pack_documents
 from wordmill.llm.pseudonyms import pseudonymised
 from wordmill.llm.source_mix import mix_report
+from wordmill.llm.token_alignment import align_tokenizers
+from wordmill.llm.token_files import read_token_files, with_checksums, write_token_files
 from wordmill.llm.toxicity import toxicity
 from wordmill.llm.url_reputation import judge_urls, url_path
 from wordmill.sources.tables import load
+from wordmill.workspace import new_dir
 
 #: The chain predicts poor quality first, then toxicity.
 CATEGORIES = ("poor", "toxic")
@@ -37,8 +40,8 @@ def category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +102,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in sequences of 2048 tokens."""
     return pack_documents(load(spark, data_dir, "documents"), tokenizer_path(), SEQUENCE_TOKENS)
+
+
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary align in every document."""
+    return align_tokenizers(load(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def token_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents as files and lists what each document has in them."""
+    path = new_dir(spark, "token-files")
+    write_token_files(load(spark, data_dir, "documents"), tokenizer_path(), path)
+    return with_checksums(read_token_files(spark, path))
