@@ -114,7 +114,7 @@ def test_hidden_empty_gzip_and_invalid_bytes(spark, tmp_path):
             "bad.txt": bytes([0x61, 0xFF, 0x20, 0x61, 0xFE, 0x0A, 0x62, 0x0A]),
         },
     )
-    rows = jobs.located_lines(spark, src).select("filename", "line_offset", "line").collect()
+    rows = jobs.file_lines(spark, src).select("filename", "line_offset", "line").collect()
     got = sorted((r.filename, r.line_offset, r.line) for r in rows)
     assert got == [
         ("bad.txt", 0, "a� a�"),
@@ -175,7 +175,7 @@ def test_split_reading_gives_the_same_results(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        split = sorted(map(tuple, jobs.located_lines(spark, src).collect()))
+        split = sorted(map(tuple, jobs.file_lines(spark, src).collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
@@ -188,7 +188,7 @@ def test_files_above_the_row_limit_and_archives(spark, tmp_path):
     src = write_files(tmp_path / "in", files)
     spark.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
     try:
-        rows = jobs.located_lines(spark, src).collect()
+        rows = jobs.file_lines(spark, src).collect()
         jobs.word_count(spark, src, str(tmp_path / "out"))
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
@@ -198,7 +198,7 @@ def test_files_above_the_row_limit_and_archives(spark, tmp_path):
     assert read_output(tmp_path / "out") == ["a\t41", "b\t41", "c\t41", "w\t500", "x\t500"]
 
     packed = write_files(tmp_path / "packed", {"a.txt.bz2": bz2.compress(b"g h\ni\n"), "b.txt.gz": gzip.compress(b"\xef\xbb\xbfg\nj")})
-    rows = jobs.located_lines(spark, packed).collect()
+    rows = jobs.file_lines(spark, packed).collect()
     assert sorted((r.filename, r.line_offset, r.line) for r in rows) == [("a.txt.bz2", 0, "g h"), ("a.txt.bz2", 4, "i"), ("b.txt.gz", 0, "g"), ("b.txt.gz", 5, "j")]
     jobs.word_count(spark, packed, str(tmp_path / "packed_out"))
     assert read_output(tmp_path / "packed_out") == ["g\t2", "h\t1", "i\t1", "j\t1"]

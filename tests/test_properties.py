@@ -82,7 +82,7 @@ def test_line_offsets_match_a_byte_scan(spark, contents):
 def test_split_reading_matches_a_byte_scan(spark, tmp_path):
     import random
 
-    from wordmill.sources.large_files import plain_file_lines
+    from wordmill.sources.large_files import file_lines
 
     rnd = random.Random(3)
     parts = [b"a", b"b c", b" ", b"\t", b"\r", b"\n", b"\r\n", b"\xc3\xa9", b"\xff", b"\xe2\x82", b"word", b"longer text here"]
@@ -98,7 +98,7 @@ def test_split_reading_matches_a_byte_scan(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        got = Counter((r.filename, r.line_offset, r.line) for r in plain_file_lines(spark, paths).collect())
+        got = Counter((r.filename, r.line_offset, r.line) for r in file_lines(spark, paths).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")

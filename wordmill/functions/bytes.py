@@ -9,7 +9,6 @@ do not need them, so only the few affected rows cost Python time.
 
 from __future__ import annotations
 
-import bz2
 import codecs
 import gzip
 import unicodedata
@@ -64,26 +63,6 @@ def gunzip(content):
     return _gunzip.asNondeterministic()(content)
 
 
-def bunzip2_or_none(data: bytes | None) -> bytes | None:
-    """Decompresses a complete bzip2 stream; None when it is cut short or not bzip2."""
-    if data is None:
-        return None
-    try:
-        return bz2.decompress(data)
-    except (OSError, EOFError, ValueError):
-        return None
-
-
-@F.pandas_udf(T.BinaryType())
-def _bunzip2(content: pd.Series) -> pd.Series:
-    return content.map(bunzip2_or_none)
-
-
-def bunzip2(content):
-    """Bzip2-decompresses each value, once; null for null input and for broken streams."""
-    return _bunzip2.asNondeterministic()(content)
-
-
 @F.pandas_udf(T.BooleanType())
 def gzip_complete(content: pd.Series) -> pd.Series:
     """True when a value is one or more complete gzip members; null stays null."""

@@ -10,9 +10,10 @@
 
 Inputs are a file, a folder or a glob. Hidden files (names starting with '_'
 or '.') are skipped, folders are not read recursively. Files may have any
-size. The first two jobs stream every compressed format that Spark's text
-source knows by its file ending. The index needs byte offsets in the
-decompressed text, so there a '.gz' or '.bz2' file is unpacked as one row.
+size, compressed ('.gz' or '.bz2') or not.
+
+``token_positions(input, table)`` lists every token occurrence with its place in
+a new table, for input whose posting lists would be too long for rows.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ from wordmill.operators.text import tokenize, tokenize_positions, word_count as
 from wordmill.plans.index import index_table
 from wordmill.sinks.keyed import KeyedTable
 from wordmill.sinks.text import write_kv_text
-from wordmill.sources import files
-from wordmill.sources.large_files import COMPRESSED_ENDINGS, plain_file_lines
+from wordmill.sources.large_files import file_lines
 
 
 def text_lines(spark: SparkSession, input_path: str) -> DataFrame:
@@ -43,16 +43,6 @@ def text_lines(spark: SparkSession, input_path: str) -> DataFrame:
     return spark.read.text(input_path).select(F.when(valid, value).otherwise(repaired).alias("line"))
 
 
-def located_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    """Every line with its place: path, filename, line_offset, line. Damaged archives are left out."""
-    names = "*{" + ",".join(COMPRESSED_ENDINGS) + "}"
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", names).load(input_path)
-    is_bz2 = F.col("path").endswith(".bz2")
-    content = F.when(is_bz2, B.bunzip2(F.when(is_bz2, F.col("content")))).otherwise(F.col("content"))
-    unpacked = files.lines(files.decode(archives.select("path", content.alias("content"))))
-    return plain_file_lines(spark, input_path).unionByName(unpacked.select("path", "filename", "line_offset", "line"))
-
-
 def word_count(spark: SparkSession, input_path: str, output: str) -> None:
     write_kv_text(count_words(tokenize(text_lines(spark, input_path))), "word", "cnt", output, sort=True)
 
@@ -71,11 +61,21 @@ def index_rows(lines: DataFrame) -> DataFrame:
 
 def inverted_index(spark: SparkSession, input_path: str, table_location: str) -> KeyedTable:
     table = index_table(spark, table_location)
-    table.write(cluster_by_word(index_rows(located_lines(spark, input_path))))
+    table.write(cluster_by_word(index_rows(file_lines(spark, input_path))))
     table.compact_if_due()
     return table
 
 
+def token_positions(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Writes filename, line_offset, token_pos and word of every token to the new table ``output``, and returns its rows.
+
+    Rows are sorted by word within each task, so that a lookup by word skips most of the table.
+    """
+    found = tokenize_positions(file_lines(spark, input_path), keep=("filename", "line_offset"))
+    found.select("filename", "line_offset", "token_pos", "word").sortWithinPartitions("word").write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wordmill", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["word-count", "translation", "inverted-index"])

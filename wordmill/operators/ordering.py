@@ -17,13 +17,13 @@ def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def numbered_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """``df`` with ``ordinal``: each row's rank, from 1, in ascending order of ``keys``.
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``ordinal``: each row's place, from 1, in the order that they are stored in.
 
-    Rows are sorted once and stored, so their places hold. Each sorted
+    They need a fixed order (sorted, then checkpointed or written). Each
     partition then needs only the number of rows before it.
     """
-    rows = sort_by_key(df, *keys).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
     rows = rows.withColumn("_part", F.shiftright("_row", 33))
     parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill import workspace
-from wordmill.operators.ordering import numbered_by_key
+from wordmill.operators.ordering import numbered
+from wordmill.operators.ordering import sort_by_key as by_key
 from wordmill.operators.text import tokenize_positions, word_count
 from wordmill.sinks.text import write_kv_text
 from wordmill.sources import files
@@ -61,6 +62,16 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def numbered_word_counts(corpus: DataFrame, output: str) -> DataFrame:
+    """Writes the word counts as text in ascending byte order of word, and returns them with their place in that order.
+
+    The counts are sorted once. Part files in name order, and lines in file order, hold the whole order.
+    """
+    counts = by_key(corpus_word_counts(corpus), "word").checkpoint()
+    write_kv_text(counts, "word", "cnt", output)
+    return numbered(counts).select("ordinal", "word", "cnt")
+
+
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus word counts numbered in ascending byte order of word, as the sorted folder lists them."""
-    return numbered_by_key(corpus_word_counts(corpus_of(spark, data_dir)), "word").select("ordinal", "word", "cnt")
+    """Corpus word counts numbered in ascending byte order of word, as the written text folder lists them."""
+    return numbered_word_counts(corpus_of(spark, data_dir), workspace.new_dir(spark, "sorted_word_count"))

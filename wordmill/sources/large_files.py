@@ -1,17 +1,21 @@
-"""Reading plain-text files of any size in splits, with exact line byte offsets.
+"""Reading text files of any size in splits, with exact line byte offsets.
 
-A file read as one row must fit in a task's memory. Plain files are read
-instead with Spark's text source split on LF, which hands every task a byte
-range of the file; the source keeps each line's raw bytes (a CR before the LF
-stays in the line) and skips a leading byte order mark.
+A file read as one row must fit in a task's memory. Here Spark's text source
+reads files as streams of lines split on LF; it keeps each line's raw bytes (a
+CR before the LF stays in the line) and skips a leading byte order mark. Plain
+and bzip2 files are split among tasks, a gzip file is streamed by one. Offsets
+count decompressed bytes, so compression doesn't change a row. A damaged archive
+stops the job with Spark's error; with ``spark.sql.files.ignoreCorruptFiles`` its
+lines before the damage are kept.
 
 Offsets come from three parts, none of which shuffles the lines:
 
 * per split: the bytes of its lines (each with its LF), one small row per
   split. A split's first line starts where the previous split's last line
   ended, so running totals over the splits of a file give each split's first
-  offset. The file's size minus its line bytes tells whether a three-byte BOM
-  began the first line; every later line then moves by three bytes.
+  offset. Whether a three-byte BOM began the first line, the size of a plain
+  file minus its line bytes tells; of an archive the first bytes are looked at.
+  Every later line then moves by three bytes.
 * within a split: a running total of line lengths in read order, computed by
   an iterator Arrow UDF that keeps its sum across the batches of a task.
 * within an LF line: lone CRs also end lines; those few pieces are measured
@@ -24,6 +28,7 @@ The result has the columns of :func:`wordmill.sources.files.lines`.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -78,13 +83,31 @@ def is_compressed(path: Column) -> Column:
     return gz | bz2
 
 
-def _split_starts(raw: DataFrame) -> DataFrame:
+def _archives_with_bom(spark: SparkSession, uris: list[str]) -> list[str]:
+    """The paths of those compressed files whose text begins with a BOM. Only their first bytes are read, many at a time."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def path_if_bom(uri: str) -> str | None:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = codecs.getCodec(path).createInputStream(path.getFileSystem(conf).open(path))
+        try:
+            return path.toString() if all(stream.read() == byte for byte in b"\xef\xbb\xbf") else None
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return [path for path in pool.map(path_if_bom, uris) if path]
+
+
+def _split_starts(raw: DataFrame, archives_with_bom: DataFrame) -> DataFrame:
     """For each split of each file, the offset of its first line without a BOM, and the BOM's length."""
-    splits = raw.groupBy("path", "_block", "_size").agg(F.sum("_len").alias("_bytes"))
+    splits = raw.groupBy("path", "_block", "_size").agg(F.sum("_len").alias("_bytes")).join(archives_with_bom, "path", "left")
     in_file = Window.partitionBy("path")
     in_order = in_file.orderBy("_block")
     # The last line counts an LF that it may lack, so the sizes differ by 2 or 3 with a BOM.
-    has_bom = F.col("_size") - F.sum("_bytes").over(in_file) >= 2
+    plain_bom = ~is_compressed(F.col("path")) & (F.col("_size") - F.sum("_bytes").over(in_file) >= 2)
+    has_bom = plain_bom | F.col("_archive_bom").isNotNull()
     return splits.select(
         "path",
         "_block",
@@ -94,10 +117,12 @@ def _split_starts(raw: DataFrame) -> DataFrame:
     )
 
 
-def plain_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """path, filename, line_offset, line for every line of the uncompressed files under ``paths``."""
+def file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """path, filename, line_offset, line for every line of the plain, gzip and bzip2 files under ``paths``."""
     text = spark.read.option("lineSep", "\n").text(paths)
-    raw = text.where(~is_compressed(F.col("_metadata.file_path"))).select(
+    with_bom = _archives_with_bom(spark, [uri for uri in text.inputFiles() if uri.endswith(COMPRESSED_ENDINGS)])
+    with_bom = spark.createDataFrame([(path, True) for path in with_bom], "path string, _archive_bom boolean")
+    raw = text.select(
         _decoded_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_size").alias("_size"),
@@ -105,7 +130,7 @@ def plain_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         (F.octet_length("value") + 1).cast("bigint").alias("_len"),
     )
     # One short row per split: fewer bytes than the file listing that planning the scan takes anyway.
-    starts = F.broadcast(_split_starts(raw))
+    starts = F.broadcast(_split_starts(raw, with_bom))
     located = raw.withColumn("_within", _offsets_within_split("path", "_block", "_len")).join(starts, ["path", "_block"], "left")
     # The two scans must be split alike; a line without its split stops the job instead of vanishing.
     base = F.coalesce("_base", F.raise_error(F.lit("the files were split differently in two scans")).cast("bigint"))

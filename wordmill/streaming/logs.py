@@ -19,7 +19,7 @@ Both stages resume from their checkpoints after a stop at any point.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -121,9 +121,12 @@ def kept_lines(spark: SparkSession, kept_dir: str) -> DataFrame:
     )
 
 
-def _run_update(query_df: DataFrame, location: str, keys: tuple[str, ...], checkpoint: str, available_now: bool):
+def run_update(
+    query_df: DataFrame, location: str, keys: tuple[str, ...], checkpoint: str, available_now: bool, build: Callable[[DataFrame], DataFrame] = lambda batch: batch
+):
+    """Maintains the table at ``location`` from the changed rows of a streaming aggregation."""
     spark = query_df.sparkSession
-    writer = query_df.writeStream.outputMode("update").foreachBatch(batch_sink(spark, location, checkpoint, keys))
+    writer = query_df.writeStream.outputMode("update").foreachBatch(batch_sink(spark, location, checkpoint, keys, build=build))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return _finish(writer.start(), available_now)
@@ -133,7 +136,7 @@ def run_word_counts(spark: SparkSession, kept_dir: str, counts_dir: str, checkpo
     """Stage 2: running token counts of distinct lines, maintained in the table ``counts_dir``."""
     words = read_kept_stream(spark, kept_dir).select(F.explode(tokens("line")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _run_update(counts, counts_dir, ("word",), checkpoint, available_now)
+    return run_update(counts, counts_dir, ("word",), checkpoint, available_now)
 
 
 def run_windowed_counts(spark: SparkSession, kept_dir: str, counts_dir: str, checkpoint: str, available_now: bool = True):
@@ -141,7 +144,7 @@ def run_windowed_counts(spark: SparkSession, kept_dir: str, counts_dir: str, che
     lines = read_kept_stream(spark, kept_dir).where(F.col("written_at").isNotNull())
     words = lines.select(F.window("written_at", "1 hour").start.alias("window_start"), F.explode(tokens("line")).alias("word"))
     counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _run_update(counts, counts_dir, ("window_start", "word"), checkpoint, available_now)
+    return run_update(counts, counts_dir, ("window_start", "word"), checkpoint, available_now)
 
 
 def run_path_activity(spark: SparkSession, kept_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -152,7 +155,7 @@ def run_path_activity(spark: SparkSession, kept_dir: str, out_dir: str, checkpoi
         F.sum(F.size(tokens("line"))).cast("bigint").alias("n_tokens"),
         F.sum((delay_seconds() > LATE_AFTER_SECONDS).cast("int")).cast("bigint").alias("n_late"),
     )
-    return _run_update(grouped, out_dir, ("path", "window_start"), checkpoint, available_now)
+    return run_update(grouped, out_dir, ("path", "window_start"), checkpoint, available_now)
 
 
 def run_late_lines(spark: SparkSession, kept_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
