@@ -29,8 +29,8 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 def build_search_index(corpus: DataFrame, location: str) -> None:
     """Writes the search index of decoded files to the new folder ``location``. Files without tokens have no part in it."""
     spark = corpus.sparkSession
-    split = corpus.select("path", tokens("text").alias("_tokens"))
-    held = split.select("path", F.size("_tokens").cast("long").alias("n_tokens"), F.explode("_tokens").alias("word"))
+    split = corpus.select("path", tokens("text").alias("_tokens")).withColumn("n_tokens", F.size("_tokens").cast("long"))
+    held = split.select("path", "n_tokens", F.explode("_tokens").alias("word"))
     postings = held.groupBy("word", "path", "n_tokens").agg(F.count(F.lit(1)).alias("cnt"))
     postings.sortWithinPartitions("word", "path").write.parquet(f"{location}/postings")
     written = spark.read.parquet(f"{location}/postings")

@@ -33,10 +33,15 @@ def phrase_matches(lines: DataFrame, phrases: list[str]) -> DataFrame:
 
     Tokens match exactly, whatever white space is between them; overlapping matches count.
     """
+    split = phrase_tokens(phrases)
+    longest = max(map(len, split.values()), default=1)
     # As long as the list that the caller gave.
-    sought = F.broadcast(lines.sparkSession.createDataFrame([(phrase, words[0], words) for phrase, words in phrase_tokens(phrases).items()], "phrase string, first string, words array<string>"))
-    each = lines.select("path", "line_offset", "received_at", tokens("line").alias("found")).select("*", F.posexplode("found").alias("at", "first"))
-    matches = each.join(sought, "first").where(F.slice("found", F.col("at") + 1, F.size("words")) == F.col("words"))
+    sought = F.broadcast(lines.sparkSession.createDataFrame([(phrase, words[0], words) for phrase, words in split.items()], "phrase string, first string, words array<string>"))
+    found = lines.select("path", "line_offset", "received_at", tokens("line").alias("found"))
+    # Each token with those that a phrase starting there would need.
+    runs = F.transform("found", lambda _, at: F.slice("found", at + 1, F.lit(longest)))
+    each = found.select("path", "line_offset", "received_at", F.explode(runs).alias("run")).withColumn("first", F.get("run", F.lit(0)))
+    matches = each.join(sought, "first").where(F.slice("run", F.lit(1), F.size("words")) == F.col("words"))
     return matches.groupBy("phrase", "path", "line_offset", "received_at").agg(F.count(F.lit(1)).alias("n_matches")).select("phrase", "path", "line_offset", "n_matches", "received_at")
 
 
