@@ -22,7 +22,10 @@ dealt out evenly, so a block never gathers the entries of a frequent shingle.
 A large group of near copies would link every pair of its members. The product
 is therefore taken twice: first only against each column's most ordinary set, the
 one with the fewest shingles of its own, which joins such a group around its
-original, then between sets that are still in different components. Every link between components is found, so components are exact.
+original, then between sets that are still in different components. Similar sets
+of nearly the same size meet in many columns, so the second product leaves out
+those where too few others follow: with columns in order of their number of sets,
+a similar pair already meets in an earlier, rarer one. Every link between components is found, so components are exact.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm.shingles import shingle_sets
@@ -201,16 +204,24 @@ def _can_share_enough(t: Fraction) -> Column:
     return F.least(x, y) >= _needed(t, F.col("x.n"), F.col("y.n"))
 
 
+def _least_columns(t: Fraction) -> Column:
+    """In how many columns the sets x and y meet at least if they are similar, as all shingles behind the first ones may agree."""
+    behind = F.expr(f"({t.numerator} * greatest(x.n, y.n) + {t.denominator - 1}) div {t.denominator} - 1")
+    return F.greatest(F.lit(1), _needed(t, F.col("x.n"), F.col("y.n")) - behind)
+
+
+def _sizes_fit(t: Fraction) -> Column:
+    return F.least("x.n", "y.n") * t.denominator >= F.greatest("x.n", "y.n") * t.numerator
+
+
 def _possible(met: DataFrame, t: Fraction) -> DataFrame:
     """Pairs that may still be similar, with the number of columns they met in, from one row per pair and column.
 
     The sets x and y are structs: set_id, n (size), and most (its shingles without those of
     its first ones that are not among any other set's first ones).
     """
-    nx, ny = F.col("x.n"), F.col("y.n")
-    met = met.where((F.least(nx, ny) * t.denominator >= F.greatest(nx, ny) * t.numerator) & _can_share_enough(t))
-    rest = F.expr(f"({t.numerator} * greatest(x.n, y.n) + {t.denominator - 1}) div {t.denominator} - 1")
-    return met.groupBy("x", "y").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") + rest >= _needed(t, nx, ny))
+    met = met.where(_sizes_fit(t) & _can_share_enough(t))
+    return met.groupBy("x", "y").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= _least_columns(t))
 
 
 def _ids() -> list[Column]:
@@ -259,12 +270,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     by_hash = np.argsort(frequent)
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int((totals["entries"] or 0) * (1 - t) / PACK_ENTRIES) + 1)
     packs = docs.select("text").mapInArrow(_pack(width, t, frequent[by_hash], by_hash + 1, blocks), "block int, shingles binary, sets binary, sizes binary, known binary")
-    entries = stored(packs.groupBy("block").applyInArrow(_shared_entries, "shingle long, set_id long, n long"), "shared_entries").distinct()
+    entries = packs.groupBy("block").applyInArrow(_shared_entries, "shingle long, set_id long, n long")
+    of_set, one_row = Window.partitionBy("set_id"), F.lit(1)
+    behind = F.expr(f"({t.numerator} * n + {t.denominator - 1}) div {t.denominator} - 1")
+    # A set's entries come together once, for the removal of repeated ones and for their number.
+    entries = stored(entries.repartition("set_id").distinct().withColumn("most", behind + F.count(one_row).over(of_set)), "entries")
 
     rows = doc_facts.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row").alias("row"))
-    alone = F.expr(f"n - ({t.numerator} * n + {t.denominator - 1}) div {t.denominator} + 1") - F.col("shared")
-    most = entries.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("shared")).select("set_id", (F.col("n") - alone).alias("most"))
-    entries = stored(entries.join(most, "set_id"), "entries")
     own = (-F.col("most") / F.col("n")).alias("own")
     first = entries.groupBy("shingle").agg(F.min(F.struct(own, "set_id", "n", "most")).alias("y"))
     one = F.struct("set_id", "n", "most")
@@ -276,14 +288,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
 
     entries = entries.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("m")).groupBy("shingle")
-    mixed = mixed.agg(F.max(F.struct("m", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    entries = stored(entries.join(mixed.select("shingle", F.col("main.component").alias("main")), "shingle"), "mixed_entries")
+    mixed = mixed.agg(F.max(F.struct("m", "component")).alias("main"), F.count(one_row).alias("parts"), F.sum("m").alias("held")).where("parts > 1")
+    entries = entries.join(mixed.select("shingle", F.col("main.component").alias("main"), "held"), "shingle")
+    following = F.count(one_row).over(of_set) - F.row_number().over(of_set.orderBy("held", "shingle"))
+    entries = stored(entries.withColumn("following", following).drop("held"), "mixed_entries")
+    one = F.struct("set_id", "n", "most", "following")
     # Of a column's main component, no two members meet again.
     x = entries.where("component <> main").select("shingle", one.alias("x"), F.col("component").alias("cx"))
     y = entries.select("shingle", one.alias("y"), F.col("component").alias("cy"), (F.col("component") == F.col("main")).alias("in_main"))
-    met = x.join(y, (x["shingle"] == y["shingle"]) & (F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.set_id") < F.col("y.set_id"))) & _can_share_enough(t))
-    met = _possible(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), t)
-    links = stored(links.unionByName(_verified(met.select(*_ids()), docs, rows, width, t)), "all_links")
+    apart = (F.col("cx") != F.col("cy")) & (F.col("in_main") | (F.col("x.set_id") < F.col("y.set_id")))
+    enough_follow = F.least("x.following", "y.following") + 1 >= _least_columns(t)
+    met = x.join(y, (x["shingle"] == y["shingle"]) & apart & _sizes_fit(t) & enough_follow & _can_share_enough(t))
+    met = met.select(*_ids()).distinct()
+    links = stored(links.unionByName(_verified(met, docs, rows, width, t)), "all_links")
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     placed = ids.join(doc_facts.groupBy("row").agg(F.first("set_id").alias("set_id"), F.first("n").alias("n_shingles")), "row")
