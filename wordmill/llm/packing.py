@@ -88,43 +88,43 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 Pattern = tuple[tuple[int, ...], int]
 
 
-def _reduce(counts: np.ndarray) -> list[Pattern]:
-    """Fixes dominating sets, longest piece first, and takes them out of ``counts``.
+def _dominating(counts: np.ndarray, a: int) -> tuple[int, ...] | None:
+    """The best content of a sequence with a piece of length ``a``, if one is sure to be.
 
-    With the longest piece ``a`` and the longest partner ``b`` that still fits:
-    if no piece fits, ``a`` is alone; if the two fill the sequence, or no two
-    further pieces fit beside ``a``, or none of them together exceed ``b``,
-    every other content can be exchanged for ``(a, b)`` without loss.
+    It is if every other content can be exchanged for it: each of its pieces
+    takes the place of other pieces that together aren't longer.
     """
-    capacity, fixed = len(counts) - 1, []
-    for a in range(capacity, 0, -1):
-        while counts[a]:
-            counts[a] -= 1
-            present = np.flatnonzero(counts[: capacity - a + 1])
-            counts[a] += 1
-            if not len(present):
-                fixed.append(((a,), int(counts[a])))
-                counts[a] = 0
-                break
-            b, least = int(present[-1]), int(present[0])
-            others = counts.copy()
-            others[a] -= 1
-            second = least if others[least] > 1 else int(present[1]) if len(present) > 1 else capacity
-            if a + b < capacity and a + least + second <= capacity and _best_pair(others, capacity - a) > b:
-                break
-            n = int(counts[a]) // 2 if a == b else int(min(counts[a], counts[b]))
-            fixed.append(((a, b), n))
-            counts[a] -= n
-            counts[b] -= n
-    return fixed
+    room = len(counts) - 1 - a
+    others = counts[: room + 1].copy()
+    others[a : a + 1] -= 1
+    pieces = np.repeat(np.arange(room + 1), np.minimum(others, 3))
+    if not len(pieces):
+        return (a,)
+    b = int(pieces[-1])
+    if b == room or pieces[:2].sum() > room or len(pieces) == 1:
+        return a, b
+    if len(pieces) > 2 and pieces[:3].sum() <= room:
+        return None
+    partner = np.searchsorted(pieces, room - pieces, "right") - 1
+    partner -= partner == np.arange(len(pieces))
+    if (pieces + pieces[partner])[partner >= 0].max(initial=0) <= b:
+        return a, b
+    third = pieces[:-1][pieces[:-1] <= room - b]
+    if len(third) and ((longer := pieces[pieces > third[-1]])[:2].sum() > room or len(longer) < 2):
+        return a, b, int(third[-1])
+    return None
 
 
-def _best_pair(counts: np.ndarray, room: int) -> int:
-    """The largest sum of two pieces that fit into ``room`` together, or 0."""
-    present = np.flatnonzero(counts[: room + 1])
-    at = np.searchsorted(present, room - present, "right") - 1
-    at = np.where((at >= 0) & (present[at] == present) & (counts[present] < 2), at - 1, at)
-    return int((present + present[at])[at >= 0].max(initial=0))
+def _reduce(counts: np.ndarray) -> list[Pattern]:
+    """Fixes dominating sets of up to three pieces, longest piece first, and takes them out of ``counts``."""
+    fixed = []
+    for a in range(len(counts) - 1, 0, -1):
+        while counts[a] and (lengths := _dominating(counts, a)):
+            n = min(int(counts[length]) // lengths.count(length) for length in lengths)
+            fixed.append((lengths, n))
+            for length in lengths:
+                counts[length] -= n
+    return fixed
 
 
 def _best_fit(counts: np.ndarray) -> list[Pattern]:
