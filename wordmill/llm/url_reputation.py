@@ -4,8 +4,8 @@ A host's share of good pages is estimated with an empirical-Bayes hierarchy:
 the counts of good and bad labelled pages of a host are added to a beta prior
 centred on the estimate of its registered domain, which has the domain's suffix
 as its prior, which has the share of all pages. How much a prior weighs is
-measured at each level: the less the groups differ, the more they borrow. A host
-is blocked when even the upper bound of its posterior lies below the least
+measured at each level: the less the groups differ, the more they borrow. A group's own
+labels have no part in its prior. A host is blocked when even the upper bound of its posterior lies below the least
 acceptable share, so few or no labels never block it by chance.
 
 Counts are summed before they are shuffled, and a page looks up its host's row,
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wordmill.workspace import stored
 
+_ONE_UP = ("_good", "_n", "_prior", "_weight")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -68,17 +69,20 @@ def host_reputation(pages: DataFrame, suffix_labels: int = 1) -> DataFrame:
     # Every level reads the rows several times, so the pages are counted once and for all.
     counts = stored(counts.select("host", *(expr.alias(name) for name, expr in names.items()), "n", "good"), "host_counts")
     total = counts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
-    # One pseudo-page of each kind keeps the top prior inside (0, 1).
-    rows = counts.withColumn("prior", F.lit(((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)))
+    # What is known one level up. All pages together borrow from one good and one bad pseudo-page.
+    rows = counts
+    for name, value in {"_good": total["good"] or 0, "_n": total["n"] or 0, "_prior": 0.5, "_weight": 2.0}.items():
+        rows = rows.withColumn(name, F.lit(value))
     for level in names:
-        groups = rows.groupBy(level, "prior").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        weight = _prior_weight(groups)
-        share = (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight)
-        groups = groups.select(F.col(level).alias("_group"), share.alias("_share"), (F.col("n") + weight).alias("_total"))
-        rows = rows.join(groups, rows[level] == groups["_group"]).drop("_group", "prior", *(["_before"] if "_before" in rows.columns else []))
-        rows = stored(rows.withColumnRenamed("_share", "prior").withColumnRenamed("_total", "_before"), f"{level}_reputation")
-    deviation = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("_before") + 1))
-    return rows.select("host", "n", "good", F.col("prior").alias("share"), deviation.alias("deviation"))
+        groups = rows.groupBy(F.col(level).alias("_group"), *_ONE_UP).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+        # A group's own labels have no part in its prior.
+        prior = (F.col("_good") - F.col("good") + F.col("_weight") * F.col("_prior")) / (F.col("_n") - F.col("n") + F.col("_weight"))
+        groups = groups.select("_group", "n", "good", prior.alias("prior"))
+        groups = groups.select("_group", F.col("good").alias("_good"), F.col("n").alias("_n"), F.col("prior").alias("_prior"), F.lit(_prior_weight(groups)).alias("_weight"))
+        rows = stored(rows.drop(*_ONE_UP).join(groups, F.col(level) == F.col("_group")).drop("_group"), f"{level}_reputation")
+    known = F.col("_n") + F.col("_weight")
+    share = (F.col("_good") + F.col("_weight") * F.col("_prior")) / known
+    return rows.select("host", "n", "good", share.alias("share"), F.sqrt(share * (1 - share) / (known + 1)).alias("deviation"))
 
 
 def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
