@@ -20,13 +20,17 @@ _EDGE = r"(?<![\w.+-])"
 #: What may be personal; ``pseudonym`` validates it.
 PATTERNS = {
     "email": _EDGE + r"[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "phone": r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})[ .-]?[0-9]{2,4}(?:[.-]?[0-9]{2,4}){1,3}(?![0-9])",
+    # In one piece, in pairs of digits, or in groups of which only the first two may have a space between them.
+    "phone": r"(?<![\w+])\+(?:[0-9]{7,15}(?![0-9])|[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})[ .-]?"
+    r"(?:[0-9]{2}(?:[ .-][0-9]{2}){2,4}|[0-9]{2,4}[ .-]?[0-9]{2,4}(?:[.-]?[0-9]{2,4}){0,2})(?![0-9]))",
     "date": _EDGE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w-])",
     "address": _EDGE + r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w-]|\.[0-9])",
-    "card": _EDGE + r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\w-])",
+    "card": _EDGE + r"(?:[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7})(?![\w-])",
     "insurance": _EDGE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Country codes of phone numbers; all others have three digits.
+COUNTRY_CODE = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _FIRST_DAY, _DAYS = "1900-01-01", (300, 250)
 
 
@@ -146,10 +150,14 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keeps the country code and the punctuation."""
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
-    rest = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, _filled(rest, _digits_permuted(_only_digits(rest), key, "phone")))
+    """Keeps the country code and the punctuation. A number has one pseudonym however it is written."""
+
+    def changed(digits: Column) -> Column:
+        code = F.regexp_extract(digits, COUNTRY_CODE, 0)
+        rest = F.substring(digits, F.length(code) + 1, F.length(digits))
+        return _filled(value, F.concat(code, _digits_permuted(rest, key, "phone")))
+
+    return _let(_only_digits(value), changed)
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -8,6 +8,7 @@ embedding) as ``<name>.parquet``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts with personal values replaced, under the secret key in ``KEY_SETTING``; set one of your own."""
-    return pseudonymised(load(spark, data_dir, "documents"), spark.conf.get(KEY_SETTING, "no secret"))
+    """Texts with personal values replaced, under the secret key in ``KEY_SETTING``.
+
+    Without a key, each run makes a random one that nobody keeps: values stay
+    linked within its result only, and can't be turned back.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return pseudonymised(load(spark, data_dir, "documents"), key)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
