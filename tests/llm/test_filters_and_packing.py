@@ -10,11 +10,11 @@ from tokenizers import Tokenizer
 from tests.llm import brute
 from wordmill.llm.language_id import identify_languages
 from wordmill.llm.nearest import nearest_neighbours
-from wordmill.llm.packing import pack_documents, packing_plan
+from wordmill.llm.packing import _reduce, pack_documents, packing_plan
 from wordmill.llm.pseudonyms import pseudonymised
 from wordmill.llm.source_mix import mix_report, mixed
 from wordmill.llm.toxicity import toxicity
-from wordmill.llm.url_reputation import judge_urls
+from wordmill.llm.url_reputation import host_reputation, judge_urls
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no byte_bpe_50k.json")
@@ -36,6 +36,8 @@ def test_mix_reaches_its_targets(spark):
     for row in found:
         assert row.target == pytest.approx(target[row.source]) and row.source_size == sizes[row.source]
     assert all(abs(taken[s] - target[s]) <= 60 for s in sizes)
+    again = mixed(df.withColumn("_mix", F.lit(1)).withColumn("_source", F.lit(2)).withColumn("_plan", F.lit(3)).withColumn("_copy", F.lit(4)))
+    assert again.columns[3:] == ["_mix", "_source", "_plan", "_copy"] and again.select("_mix", "_source", "_plan", "_copy").distinct().collect() == [(1, 2, 3, 4)]
     again = mixed(df)
     assert again.columns == df.columns
     assert sum(len(brute.words(row.text)) for row in again.collect()) == sum(taken.values())
@@ -57,6 +59,41 @@ def test_url_rules_and_reputation(spark):
     assert found[205][3] == "allow"  # one label decides nothing
 
 
+def brute_reputation(pages, suffix_labels=1):
+    """host -> (share, deviation), level by level; a group's own labels stay out of its prior."""
+    labels = {}
+    for host, good in pages:
+        n, g = labels.get(host, (0, 0))
+        labels[host] = (n + (good is not None), g + bool(good))
+    total = tuple(map(sum, zip(*labels.values())))
+    up = {h: (*total, 0.5, 2.0) for h in labels}
+    for level in (lambda h: ".".join(h.split(".")[-suffix_labels:]), lambda h: ".".join(h.split(".")[-suffix_labels - 1 :]), lambda h: h):
+        groups = {}
+        for h, (n, g) in labels.items():
+            n0, g0, _ = groups.get(level(h), (0, 0, None))
+            groups[level(h)] = (n0 + n, g0 + g, up[h])
+        prior = {k: (un - n and ug - g or 0) / (un - n + w) + w * p / (un - n + w) for k, (n, g, (un, ug, p, w)) in groups.items()}
+        some = [(n, g, prior[k]) for k, (n, g, _) in groups.items() if n]
+        scale = sum(n * (n - 1) * p * (1 - p) for n, _, p in some)
+        surplus = sum((g - n * p) ** 2 - n * p * (1 - p) for n, g, p in some)
+        weight = max(1.0, 1 / min(1.0, max(1e-4, surplus / scale)) - 1) if scale else 1.0
+        up = {h: (*groups[level(h)][:2], prior[level(h)], weight) for h in labels}
+    shares = {h: ((g + w * p) / (n + w), n + w) for h, (n, g, p, w) in up.items()}
+    return {h: (s, (s * (1 - s) / (known + 1)) ** 0.5) for h, (s, known) in shares.items()}
+
+
+@pytest.mark.parametrize("labelled", [0, 1, 2, 40, 400])
+def test_reputation_against_plain_rule(spark, labelled):
+    r = random.Random(labelled)
+    hosts = [f"{a}.{b}.{c}" for a in "xyz" for b in ("one", "two") for c in ("org", "net")] + [""]
+    pages = [(r.choice(hosts), r.random() < 0.2 if i < labelled else None) for i in range(labelled + 30)]
+    found = {x.host: (x.share, x.deviation) for x in host_reputation(spark.createDataFrame(pages, "host string, good boolean")).collect()}
+    expected = brute_reputation(pages)
+    assert found.keys() == expected.keys() and all(found[h] == pytest.approx(expected[h]) for h in expected)
+    if labelled < 3:  # so few labels block nobody
+        assert all(share + 2 * deviation >= 0.5 for share, deviation in found.values())
+
+
 def test_toxicity_on_held_out_documents(spark):
     r = random.Random(4)
     bad = ["grumblor", "snarfik", "vexomir", "plodwug"]  # made up for the test
@@ -115,6 +152,57 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[3].text is None and found[4].text == rows[3][1] and found[5].text == ""
 
 
+def test_pseudonyms_of_every_notation(spark):
+    # Made-up personal data.
+    phones = ["+1 202 555 0143", "+12025550143", "+1 (202) 555-0143", "+1-202-555-0143"], ["+44 20 7946 0958", "+442079460958", "+44 2079 460958"], ["+33 1 42 68 53 00", "+33142685300"]
+    cards = ["3782 822463 10005", "378282246310005"], ["4111 1111 1111 1111", "4111-1111-1111-1111"]
+    rows = [(f"{i} {k}", v) for i, group in enumerate((*phones, *cards)) for k, v in enumerate(group)]
+    rows += [("after", "+12025550143 4111 1111 1111 1111")]
+    df = spark.createDataFrame(rows, "doc_id string, text string")
+    found = {r.doc_id: r.text for r in pseudonymised(df, "key").collect()}
+    digits = {name: "".join(c for c in text if c.isdigit()) for name, text in found.items()}
+    for name, text in rows[:-1]:
+        assert digits[name] == digits[f"{name[0]} 0"] != "".join(c for c in text if c.isdigit())
+        assert [c for c in found[name] if not c.isdigit()] == [c for c in text if not c.isdigit()]
+    assert len(set(digits.values())) == len(phones) + len(cards) + 1
+    assert digits["after"] == digits["0 0"] + digits["4 0"]
+    many = spark.range(20_000).selectExpr("id AS doc_id", "concat('+49 30 ', lpad(id, 7, '0')) AS text")
+    assert pseudonymised(many, "key").select("text").distinct().count() == 20_000
+
+
+def fewest_sequences(lengths, capacity):
+    """The true minimum, by trying every sequence that is open."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            k = rooms.index(room)
+            place(i + 1, [*rooms[:k], room - lengths[i], *rooms[k + 1 :]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_fixed_sets_lose_no_sequence():
+    rng = np.random.default_rng(5)
+    cases = [(13, [7, 5, 5, 3, 2, 2, 2])] + [(int(c), sorted(rng.integers(1, c + 1, rng.integers(1, 10)).tolist(), reverse=True)) for c in rng.integers(4, 30, 400)]
+    sizes = set()
+    for capacity, lengths in cases:
+        counts = np.bincount(lengths, minlength=capacity + 1)
+        fixed = _reduce(counts)
+        left = np.repeat(np.arange(capacity + 1), counts)[::-1].tolist()
+        assert sum(n for _, n in fixed) + fewest_sequences(left, capacity) == fewest_sequences(lengths, capacity), (capacity, lengths)
+        sizes |= {len(content) for content, _ in fixed}
+    assert sizes == {1, 2, 3}
+
+
 def test_packing_plan_holds_every_piece():
     rng = np.random.default_rng(1)
     for _ in range(300):

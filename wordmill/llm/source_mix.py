@@ -108,8 +108,11 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, cycle: Sequence[int] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The documents of the mix with their columns; one that is taken several times is there as often."""
-    taken = with_copies(docs, plan_mix(docs, cycle, max_repeats)).where("_mix.copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int")))).select(*docs.columns)
+    # Other columns get names that can't clash with the plan's.
+    used = ("doc_id", "text", "source")
+    plain = docs.toDF(*(name if name in used else f"c{i}" for i, name in enumerate(docs.columns)))
+    taken = with_copies(plain, plan_mix(plain, cycle, max_repeats)).where("_mix.copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int")))).select(*plain.columns).toDF(*docs.columns)
 
 
 def mix_report(docs: DataFrame, cycle: Sequence[int] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
