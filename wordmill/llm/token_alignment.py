@@ -32,6 +32,9 @@ from wordmill.llm.batches import by_text_bytes
 from wordmill.llm.packing import byte_level_bpe
 from wordmill.workspace import stored
 
+#: Bytes of text whose tokens are aligned together, about; a longer text is a block of its own.
+BLOCK_BYTES = 2_000_000
+
 
 class Vocabulary(NamedTuple):
     """What each id of a tokenizer stands for, by id."""
@@ -95,23 +98,33 @@ def _digests(ids: tuple[np.ndarray, np.ndarray], group: tuple[np.ndarray, np.nda
     return [hashlib.sha256("".join(written[a:b]).encode()).hexdigest() if b > a else "" for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all the next ones: the zeros of small numbers then compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _linked(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
     """One row per document; ``links`` are numbers into the ``pairs`` of its block, which the block's first row lists."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (encoder_a, a), (encoder_b, b) = _byte_level(byte_level_path), _pieces(pieces_path)
-        block = TaskContext.get().partitionId() << 32
-        for batch in by_text_bytes(batches):
-            texts = [t.as_py() or "" for t in batch.column("text")]
+        block, no_ids = TaskContext.get().partitionId() << 32, np.empty(0, np.uint32)
+        for batch in by_text_bytes(batches, limit=BLOCK_BYTES):
             found = []
-            for text, ids_b in zip(texts, encoder_b.encode(texts, num_threads=1), strict=True):
-                whole = b" " + text.encode()
-                ids_a = encoder_a.encode_to_numpy(" " + text, disallowed_special=()) if text else []
-                same = text and all(b"".join(map(v.token_bytes.__getitem__, ids)) == whole for v, ids in ((a, ids_a), (b, ids_b)))
-                found.append((ids_a, ids_b) if same else ([], []))
+            for text in (t.as_py() for t in batch.column("text")):
+                found.append((no_ids, no_ids))
+                if text:
+                    whole = b" " + text.encode()
+                    ids_a, ids_b = encoder_a.encode_to_numpy(" " + text, disallowed_special=()), encoder_b.encode(text)
+                    if all(b"".join(map(v.token_bytes.__getitem__, ids)) == whole for v, ids in ((a, ids_a), (b, ids_b))):
+                        found[-1] = ids_a, np.array(ids_b, np.uint32)
             counts = np.array([[len(x), len(y)] for x, y in found])
-            ids = tuple(np.concatenate([np.asarray(f[side], np.int64) for f in found]) for side in (0, 1))
+            ids = tuple(np.concatenate([f[side] for f in found]).astype(np.int64) for side in (0, 1))
             ends = tuple(np.cumsum(v.lengths[i]) for v, i in zip((a, b), ids, strict=True))
             starts = tuple(e - v.lengths[i] for e, v, i in zip(ends, (a, b), ids, strict=True))
             group = interval_groups(np.concatenate(starts), np.concatenate(ends))
@@ -119,21 +132,22 @@ def _linked(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFram
             last = np.cumsum(counts[:, 0])
             group_ends = np.concatenate([[0], group[0] + 1])[last]
             at_a, at_b = overlaps(starts[0], ends[0], starts[1], ends[1])
-            pairs, links = np.unique(ids[0][at_a] << 32 | ids[1][at_b], return_inverse=True)
+            pairs, links, times = np.unique(ids[0][at_a] << 32 | ids[1][at_b], return_inverse=True, return_counts=True)
+            often = np.argsort(-times)  # frequent pairs get small numbers, which take little space
+            pairs, links = pairs[often], np.argsort(often)[links]
             link_ends = np.searchsorted(at_a, last, "left")
-            doc = np.repeat(np.arange(len(texts)), np.diff(link_ends, prepend=0))
+            doc = np.repeat(np.arange(len(found)), np.diff(link_ends, prepend=0))
             in_docs = np.bincount(np.unique(doc * max(1, len(pairs)) + links) % max(1, len(pairs)), minlength=len(pairs))
-            links = links.astype("<u4")
-            others = len(texts) - 1
+            others = len(found) - 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(texts), block)),
+                    pa.array(np.full(len(found), block)),
                     batch.column("doc_id"),
                     pa.array(counts[:, 0]),
                     pa.array(counts[:, 1]),
                     pa.array(np.diff(group_ends, prepend=0)),
                     pa.array(_digests(ids, group, (a, b), group_ends)),
-                    pa.array([links[x:y].tobytes() for x, y in zip([0, *link_ends[:-1]], link_ends, strict=True)], pa.binary()),
+                    pa.array([_packed(links[x:y]) for x, y in zip([0, *link_ends[:-1]], link_ends, strict=True)], pa.binary()),
                     pa.array([pairs, *[None] * others], pa.list_(pa.int64())),
                     pa.array([in_docs, *[None] * others], pa.list_(pa.int64())),
                 ],
@@ -170,7 +184,7 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
     def look_up(rows: pa.Table, counts: pa.Table) -> pa.Table:
         order = np.argsort(counts.column("number").to_numpy())
         n, best = counts.column("n").to_numpy()[order], counts.column("best").to_numpy()[order].astype(np.int64)
-        links = [np.frombuffer(x.as_py(), "<u4") for x in rows.column("links")]
+        links = [_unpacked(x.as_py()) for x in rows.column("links")]
         found = {"n_links": [len(x) for x in links], "n_best": [int(best[x].sum()) for x in links], "count_sum": [int(n[x].sum()) for x in links]}
         for name, values in found.items():
             rows = rows.append_column(name, pa.array(values, pa.int64()))
