@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm import brute
-from wordmill.llm.chunk_dedup import remove_repeated_passages
+from wordmill.llm.chunk_dedup import LEAST_WORDS, PLACES, chunks_of, gear_hash, remove_repeated_passages
 from wordmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
 from wordmill.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 
@@ -100,3 +102,22 @@ def test_every_passage_of_twenty_words_goes_to_the_word(spark):
     left = brute.without_repeats(rows)
     assert {row.doc_id: brute.words(row.text) for row in found} == left
     assert {row.doc_id: row.removed_words for row in found} == {i: len(brute.words(t)) - len(left[i]) for i, t in rows}
+
+
+def test_an_insertion_changes_only_the_chunks_around_it():
+    words = prose(random.Random(6), 2000).split(" ")
+    given, changed = (
+        np.concatenate(list(chunks_of(np.array([1]), pa.array([" ".join(w)])))) for w in (words, [*words[:900], "inserted", *words[900:]])
+    )
+    assert len(given) > 200 and len(set(given["runs"])) > 5  # many chunks of many lengths
+    new = changed[~np.isin(changed["digest"], given["digest"])]
+    assert 1 <= len(new) <= 10
+    assert all(900 - 2 * LEAST_WORDS - PLACES < place < 900 + 2 * LEAST_WORDS for place in new["place"])
+
+
+def test_the_rolling_hash_forgets_older_words():
+    values = np.random.default_rng(1).integers(0, 2**63, 50).astype(np.uint64)
+    stepwise = 0
+    for value, rolled in zip(values.tolist(), gear_hash(values).tolist(), strict=True):
+        stepwise = ((stepwise << 8) + value) % 2**64
+        assert rolled == stepwise

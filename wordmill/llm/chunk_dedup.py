@@ -1,14 +1,16 @@
-"""Removal of passages that repeat across documents, found by their runs of ``LEAST_WORDS`` words.
+"""Removal of passages that repeat across documents, by content-defined chunks.
 
-A passage repeats where a run of so many words stands elsewhere too, so every
-run would have to be compared with all others. Two steps spare most of that:
+A gear hash rolls over the words of a text and depends on the last few only. A
+text is cut wherever this hash is the least of its surroundings. Equal passages
+are therefore cut alike wherever they stand: an insertion moves the cuts after it
+along and changes only the chunks around it. Every run of ``LEAST_WORDS`` words
+contains a cut, and belongs to the chunk of the least one. So chunks vary in
+length and overlap, and no run is torn apart between two of them.
 
-* Each run is marked by the least hash among the shorter runs inside it. Equal
-  runs have equal marks wherever they stand, and neighbours mostly share theirs.
-  Such neighbours form a piece. Only pieces whose mark occurs again can repeat.
-* Of equal pieces the first one stands for all; the runs of the others are known
-  to repeat. Single runs are compared only between different pieces with the same
-  mark, which are found where passages begin, end or were edited.
+* Chunks are deduplicated by the digest of their words: of equal ones the first
+  stands for all, and the runs of the others are known to repeat.
+* Where a passage begins, ends or was edited, its chunk differs from the first
+  holder's but has the same cut. Only there single runs are compared.
 
 The first document that holds a run keeps it; the words of all later ones are removed.
 """
@@ -27,18 +29,27 @@ from wordmill.workspace import stored
 
 #: Consecutive words that must stand elsewhere to be removed.
 LEAST_WORDS = 20
-#: Words of the shorter runs that mark a run.
-MARK_WORDS = 8
-#: Shorter runs inside a run, and the most runs of a piece.
-MARKS = LEAST_WORDS - MARK_WORDS + 1
-#: Pieces gathered in a task before they are packed.
-PACK_PIECES = 1_000_000
-#: Bytes of text whose pieces are aimed at in a block.
+#: Words that the rolling hash depends on: a power of two.
+REACH = 8
+#: Places inside a run where it can be cut, and the most runs of a chunk.
+PLACES = LEAST_WORDS - REACH + 1
+#: Chunks gathered in a task before they are packed.
+PACK_CHUNKS = 1_000_000
+#: Bytes of text whose chunks are aimed at in a block.
 BLOCK_TEXT = 50_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
-_PIECE = np.dtype([("mark", np.int64), ("digest", np.int64), ("row", np.int64), ("place", np.int32), ("runs", np.int32), ("known", np.uint8)])
+_CHUNK = np.dtype([("cut", np.int64), ("digest", np.int64), ("row", np.int64), ("place", np.int32), ("runs", np.int32), ("known", np.uint8)])
+
+
+def gear_hash(words: np.ndarray) -> np.ndarray:
+    """The rolling hash after each word: the hash before it, shifted, plus the word's value. A word is shifted out after ``REACH`` steps."""
+    h, width = words.copy(), 1
+    while width < REACH:
+        h[width:] += h[:-width] << np.uint64(64 // REACH * width)
+        width *= 2
+    return h
 
 
 def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -50,66 +61,66 @@ def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For all runs of many texts at once: text, place (number of the first word) and mark; then all words and the runs' starts among them."""
+    """For all runs of many texts at once: text, place (number of the first word) and cut; then all words and the runs' starts among them."""
     at = 0
     for data, offsets in text_chunks(texts):
         if len(data):
             words, _, first = word_hashes(data, offsets)
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-            short = _run_hashes(words, MARK_WORDS)
+            rolling = mix(gear_hash(words)[REACH - 1 :])
             n = max(0, len(words) - LEAST_WORDS + 1)
-            marks = short[:n].copy()
-            for j in range(1, MARKS):
-                np.minimum(marks, short[j : j + n], out=marks)
+            cuts = rolling[:n].copy()
+            for j in range(1, PLACES):
+                np.minimum(cuts, rolling[j : j + n], out=cuts)
             starts = np.flatnonzero(text[:n] == text[LEAST_WORDS - 1 :])
             text = text[starts]
-            yield at + text, starts - first[text], marks[starts].view(np.int64), words, starts
+            yield at + text, starts - first[text], cuts[starts].view(np.int64), words, starts
         at += len(offsets) - 1
 
 
-def _pieces(rows: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Neighbouring runs of a text with the same mark, at most ``MARKS`` together."""
-    for text, place, marks, words, starts in _runs(texts):
-        if not len(marks):
+def chunks_of(rows: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Neighbouring runs of a text with the same cut, at most ``PLACES`` together."""
+    for text, place, cuts, words, starts in _runs(texts):
+        if not len(cuts):
             continue
-        new = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])))
-        sizes = np.diff(new, append=len(marks))
-        parts = -(-sizes // MARKS)
+        new = np.flatnonzero(np.append(True, (cuts[1:] != cuts[:-1]) | (text[1:] != text[:-1])))
+        sizes = np.diff(new, append=len(cuts))
+        parts = -(-sizes // PLACES)
         part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        at = np.repeat(new, parts) + part * MARKS
-        found = np.zeros(len(at), _PIECE)
-        found["runs"] = np.diff(at, append=len(marks))
+        at = np.repeat(new, parts) + part * PLACES
+        found = np.zeros(len(at), _CHUNK)
+        found["runs"] = np.diff(at, append=len(cuts))
         digests = _run_hashes(words, LEAST_WORDS)[starts]
-        # The first and the last run hold all words of a piece.
+        # The first and the last run hold all words of a chunk.
         ends = mix(digests[at + found["runs"] - 1] + found["runs"].astype(np.uint64))
         found["digest"] = mix(digests[at] + ends).view(np.int64)
-        found["mark"], found["row"], found["place"] = marks[at], rows[text[at]], place[at]
+        found["cut"], found["row"], found["place"] = cuts[at], rows[text[at]], place[at]
         yield found
 
 
 def _pack(blocks: int) -> Callable[[Batches], Batches]:
-    """Pieces in blocks by their mark. One whose mark repeats inside a task is known to be needed and is dealt out evenly."""
+    """Chunks in blocks by their cut. One whose cut repeats inside a task is known to be needed and is dealt out evenly."""
 
     def packed(held: list[np.ndarray]) -> Batches:
-        pieces = np.concatenate(held)
-        pieces = pieces[np.argsort(pieces["mark"], kind="stable")]
-        same = pieces["mark"][1:] == pieces["mark"][:-1]
+        chunks = np.concatenate(held)
+        chunks = chunks[np.argsort(chunks["cut"], kind="stable")]
+        same = chunks["cut"][1:] == chunks["cut"][:-1]
         repeats = np.append(False, same)
         # 0: must meet another one in its block; 1: repeats, and tells its block so; 2: repeats, may go anywhere
-        pieces["known"] = np.where(repeats, 2, np.append(same, False))
-        block = np.where(repeats, np.arange(len(pieces)), pieces["mark"] >> 7) % blocks
+        chunks["known"] = np.where(repeats, 2, np.append(same, False))
+        block = np.where(repeats, np.arange(len(chunks)), chunks["cut"] >> 7) % blocks
         order = np.argsort(block, kind="stable")
-        cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-        for b in np.flatnonzero(np.diff(cuts)):
-            yield pa.record_batch({"block": pa.array([b], pa.int32()), "pieces": pa.array([pieces[order[cuts[b] : cuts[b + 1]]].tobytes()], pa.binary())})
+        bounds = np.searchsorted(block[order], np.arange(blocks + 1))
+        for b in np.flatnonzero(np.diff(bounds)):
+            yield pa.record_batch({"block": pa.array([b], pa.int32()), "chunks": pa.array([chunks[order[bounds[b] : bounds[b + 1]]].tobytes()], pa.binary())})
 
     def run(batches: Batches) -> Batches:
         held, size = [], 0
         for batch in batches:
-            for found in _pieces(batch.column("row").to_numpy(), batch.column("text")):
+            for found in chunks_of(batch.column("row").to_numpy(), batch.column("text")):
                 held.append(found)
                 size += len(found)
-                if size >= PACK_PIECES:
+                if size >= PACK_CHUNKS:
                     yield from packed(held)
                     held, size = [], 0
         if held:
@@ -118,26 +129,26 @@ def _pack(blocks: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _with_equal_marks(block: pa.Table) -> pa.Table:
-    """The pieces of one block whose mark occurs again."""
-    pieces = np.concatenate([np.frombuffer(x.as_py(), _PIECE) for x in block.column("pieces")])
-    home = pieces["known"] < 2
-    _, inverse, counts = np.unique(pieces["mark"][home], return_inverse=True, return_counts=True)
+def _with_equal_cuts(block: pa.Table) -> pa.Table:
+    """The chunks of one block whose cut occurs again."""
+    chunks = np.concatenate([np.frombuffer(x.as_py(), _CHUNK) for x in block.column("chunks")])
+    home = chunks["known"] < 2
+    _, inverse, counts = np.unique(chunks["cut"][home], return_inverse=True, return_counts=True)
     again = counts > 1
-    again[inverse[pieces["known"][home] == 1]] = True
+    again[inverse[chunks["known"][home] == 1]] = True
     keep = ~home
     keep[home] = again[inverse]
-    return pa.table({name: np.ascontiguousarray(pieces[name][keep]) for name in ("mark", "digest", "row", "place", "runs")})
+    return pa.table({name: np.ascontiguousarray(chunks[name][keep]) for name in ("cut", "digest", "row", "place", "runs")})
 
 
-def _marked_runs(batches: Batches) -> Batches:
-    """doc_id, row, place and digest of the runs that have one of the given marks."""
+def _runs_at_cuts(batches: Batches) -> Batches:
+    """doc_id, row, place and digest of the runs that have one of the given cuts."""
     for batch in batches:
-        # A mark that one text was given is given to every text that has it.
-        wanted = np.unique(batch.column("marks").flatten().to_numpy())
+        # A cut that one text was given is given to every text that has it.
+        wanted = np.unique(batch.column("cuts").flatten().to_numpy())
         rows = batch.column("row").to_numpy()
-        for text, place, marks, words, starts in _runs(batch.column("text")):
-            found = np.isin(marks, wanted)
+        for text, place, cuts, words, starts in _runs(batch.column("text")):
+            found = np.isin(cuts, wanted)
             text = text[found]
             digests = _run_hashes(words, LEAST_WORDS)[starts[found]].view(np.int64)
             yield pa.record_batch({
@@ -146,7 +157,7 @@ def _marked_runs(batches: Batches) -> Batches:
             })
 
 
-def _cut(data: bytes, places: np.ndarray, runs: np.ndarray) -> tuple[list[int], int]:
+def _removed_bytes(data: bytes, places: np.ndarray, runs: np.ndarray) -> tuple[list[int], int]:
     """Where the removed bytes begin and end, in turn, and how many words they hold. White space goes with the word after it."""
     values = np.frombuffer(data, np.uint8)
     gap = (values == 0x20) | ((values >= 0x09) & (values <= 0x0D))
@@ -168,7 +179,7 @@ def _without(batches: Batches) -> Batches:
             cuts, words = [], 0
             if places.is_valid:
                 data = text.encode()
-                cuts, words = _cut(data, *(places.values.field(k).to_numpy() for k in ("place", "runs")))
+                cuts, words = _removed_bytes(data, *(places.values.field(k).to_numpy() for k in ("place", "runs")))
                 edges = [0, *cuts, len(data)]
                 text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
             texts.append(text)
@@ -208,20 +219,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT + 1)
-    packs = docs.select("row", "text").mapInArrow(_pack(blocks), "block int, pieces binary")
-    pieces = packs.groupBy("block").applyInArrow(_with_equal_marks, "mark long, digest long, row long, place int, runs int")
-    pieces = stored(stored(pieces, "pieces").join(docs.select("row", "doc_id").distinct(), "row"), "placed_pieces")
+    packs = docs.select("row", "text").mapInArrow(_pack(blocks), "block int, chunks binary")
+    chunks = packs.groupBy("block").applyInArrow(_with_equal_cuts, "cut long, digest long, row long, place int, runs int")
+    chunks = stored(stored(chunks, "chunks").join(docs.select("row", "doc_id").distinct(), "row"), "placed_chunks")
 
-    pieces = stored(_compared(pieces, "first_pieces").select("row", "place", "runs", "mark", "repeats"), "compared_pieces")
+    chunks = stored(_compared(chunks, "first_chunks").select("row", "place", "runs", "cut", "repeats"), "compared_chunks")
 
-    others = pieces.where("NOT repeats")
-    again = stored(others.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "marks")
-    wanted = others.join(again, "mark").groupBy("row").agg(F.collect_set("mark").alias("marks"))
-    runs = docs.join(wanted, "row").select("doc_id", "row", "text", "marks")
-    runs = stored(runs.mapInArrow(_marked_runs, f"doc_id {kind}, row long, place int, digest long"), "marked_runs")
+    others = chunks.where("NOT repeats")
+    again = stored(others.groupBy("cut").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cut"), "cuts")
+    wanted = others.join(again, "cut").groupBy("row").agg(F.collect_set("cut").alias("cuts"))
+    runs = docs.join(wanted, "row").select("doc_id", "row", "text", "cuts")
+    runs = stored(runs.mapInArrow(_runs_at_cuts, f"doc_id {kind}, row long, place int, digest long"), "runs_at_cuts")
     runs = _compared(runs, "first_runs").where("repeats")
 
-    later = pieces.where("repeats").select("row", "place", "runs").unionByName(runs.select("row", "place", F.lit(1).alias("runs")))
+    later = chunks.where("repeats").select("row", "place", "runs").unionByName(runs.select("row", "place", F.lit(1).alias("runs")))
     later = later.groupBy("row").agg(F.collect_set(F.struct("place", "runs")).alias("places"))
     result = f"doc_id {kind}, text string, removed_words long, removed array<struct<start: long, end: long>>"
     return docs.join(later, "row", "left").select("doc_id", "text", "places").mapInArrow(_without, result)
