@@ -197,6 +197,17 @@ def test_file_ingest_validation(spark, data_dir):
     assert bag(R.file_ingest_validation(spark, data_dir)) == want
 
 
+def test_deliveries_are_written_once_to_their_table(spark, data_dir, tmp_path):
+    given = spark.read.parquet(f"{data_dir}/text_files.parquet")
+    result = R.write_deliveries(given, f"{tmp_path}/deliveries")
+    for status in ("ok", "quarantined"):
+        written = spark.read.parquet(f"{tmp_path}/deliveries/status={status}")
+        assert written.columns == [*given.columns, "reason"]
+        assert bag(written.select("file_id", "path", "reason")) == bag(result.where(f"status = '{status}'").select("file_id", "path", "reason"))
+    written = spark.read.parquet(f"{tmp_path}/deliveries").select(given.columns)
+    assert written.exceptAll(given).count() == given.exceptAll(written).count() == 0
+
+
 def test_index_jobs(spark, data_dir, docs):
     files = brute.rows(data_dir, "text_files")
     b1 = brute.batch_index(files, 1)

@@ -3,7 +3,7 @@
 import random
 
 from wordmill.plans import corpus, dictionary_reports
-from wordmill.plans.dictionary_reports import concordance, one_character_apart
+from wordmill.plans.dictionary_reports import concordance, one_character_apart, words_in_the_same_files
 
 
 def one_edit(a, b):
@@ -38,3 +38,20 @@ def test_a_headword_has_as_many_places_as_occurrences(spark, odd):
     assert places == {word: counts[word] for word in known}
     close = dictionary_reports.fuzzy_headword_match(spark, odd).collect()
     assert close and all(one_edit(row.word, row.headword) and row.word not in known and row.cnt == counts[row.word] for row in close)
+
+
+def test_a_very_long_word_is_not_taken_apart(spark):
+    words = spark.createDataFrame([("x" * 3_000_000, 1), ("kat", 2)], "word string, cnt int")
+    found = one_character_apart(words, spark.createDataFrame([("ka",)], "headword string"))
+    assert [tuple(row) for row in found.collect()] == [("kat", 2, "ka")]
+    assert one_character_apart(words, spark.createDataFrame([], "headword string")).count() == 0
+
+
+def test_words_in_the_same_files(spark):
+    texts = {1: "w a b", 2: "w a b", 3: "w a", 4: "b c", 5: "w d"}  # w: 4 files, a: 3, b: 3, c and d: 1
+    rows = [(str(path), "x", word) for path, text in texts.items() for word in text.split()] + [("6", "y", "w"), ("6", "y", "a")]
+    per_file = spark.createDataFrame(rows, "path string, lang string, word string")
+    wanted = spark.createDataFrame([("w",), ("unseen",)], "word string")
+    found = words_in_the_same_files(per_file, wanted, 3).orderBy("rank").collect()
+    assert [tuple(row) for row in found] == [("w", "x", "a", 3 / 4, 3, 1), ("w", "x", "b", 2 / 5, 2, 2)]
+    assert [row.suggestion for row in words_in_the_same_files(per_file, wanted, 1).collect()] == ["a"]

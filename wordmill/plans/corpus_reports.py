@@ -24,7 +24,6 @@ from wordmill.functions.text import (
 from wordmill.operators.ordering import top_by_count
 from wordmill.operators.text import word_count
 from wordmill.plans.corpus import corpus_occurrences, corpus_of, corpus_word_counts
-from wordmill.sinks.snapshots import SnapshotTable
 from wordmill.sources import files
 from wordmill.sources.tables import load
 
@@ -105,7 +104,7 @@ def base_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_deliveries(text_files: DataFrame) -> DataFrame:
+def validate_deliveries(text_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every delivery with status 'ok' or 'quarantined' and the first reason that applies.
 
     Reasons in order: unreadable (null content), hidden (base name starts
@@ -116,7 +115,7 @@ def validate_deliveries(text_files: DataFrame) -> DataFrame:
     '.gz' rows go to the gzip check), so no shuffle carries file bytes. The
     earliest copy per (path, batch, digest) is a map-side pre-aggregated
     minimum joined back, which stays balanced even when one group of copies
-    is very large.
+    is very large. The ``keep`` columns are returned as well.
     """
     content = F.col("content")
     is_gz = F.col("path").endswith(".gz")
@@ -126,11 +125,13 @@ def validate_deliveries(text_files: DataFrame) -> DataFrame:
         "batch",
         "delivered_at",
         "size_bytes",
+        *keep,
         content.isNull().alias("_null"),
         F.octet_length(content).alias("_len"),
         F.sha2(content, 256).alias("_digest"),
         B.gzip_complete(F.when(is_gz & content.isNotNull(), content)).alias("_gz_ok"),
     )
+    meta = workspace.stored(meta, "delivery_digests")
     firsts = (
         meta.where(~F.col("_null"))
         .groupBy("path", "batch", "_digest")
@@ -145,19 +146,32 @@ def validate_deliveries(text_files: DataFrame) -> DataFrame:
         .when(F.struct("delivered_at", "file_id") != F.col("_first"), F.lit("duplicate"))
     )
     status = F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
-    return checked.select("file_id", "path", status.alias("status"), reason.alias("reason"))
+    return checked.select("file_id", "path", status.alias("status"), reason.alias("reason"), *keep)
+
+
+def write_deliveries(text_files: DataFrame, location: str) -> DataFrame:
+    """Validates deliveries and writes them to ``location``: accepted ones to ``status=ok``, others to ``status=quarantined`` with their reason.
+
+    The files' contents are read once for their digests and once to be
+    written. Only the quarantined rows' keys are joined to them, which Spark
+    broadcasts if they are few. Returns file_id, path, status and reason.
+    """
+    row = F.xxhash64("path", "batch", "delivered_at", "size_bytes", "content")
+    marked = text_files.withColumn("_row", row)
+    result = workspace.stored(validate_deliveries(marked, keep=("_row",)), "validated_deliveries")
+    bad = result.where(F.col("status") == "quarantined").select(F.col("file_id").alias("_bad_file"), F.col("_row").alias("_bad_row"), "reason")
+    # As a table of its own, its size is known before the join is planned.
+    bad = workspace.stored(bad.distinct(), "quarantined_keys")
+    same = F.col("file_id").eqNullSafe(F.col("_bad_file")) & (F.col("_row") == F.col("_bad_row"))
+    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+    full = marked.join(bad, same, "left").select(*text_files.columns, "reason", status.alias("status"))
+    full.write.partitionBy("status").parquet(location)
+    return result.drop("_row")
 
 
 def file_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates every delivery and writes the accepted and the quarantined rows as two tables."""
-    accepted = SnapshotTable(spark, workspace.new_dir(spark, "accepted_deliveries"))
-    quarantined = SnapshotTable(spark, workspace.new_dir(spark, "quarantined_deliveries"))
-    tf = load(spark, data_dir, "text_files")
-    result = validate_deliveries(tf).checkpoint()
-    full = tf.join(result, ["file_id", "path"])
-    accepted.write(full.where(F.col("status") == "ok").drop("status", "reason"))
-    quarantined.write(full.where(F.col("status") == "quarantined").drop("status"))
-    return result
+    return write_deliveries(load(spark, data_dir, "text_files"), workspace.new_dir(spark, "deliveries"))
 
 
 # ------------------------------------------------------------------ per file

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import dictionary_target, first_space_key, first_space_value, list_items, tokens, trim_c0
@@ -11,7 +11,7 @@ from wordmill.plans.dictionary import KEY_VALUE_SQL, PAIRS_SQL
 from wordmill.operators.graph import connected_components
 from wordmill.plans.corpus import corpus_of, corpus_word_counts
 from wordmill.operators.ordering import top_by_count
-from wordmill.plans.corpus_reports import word_count_by_lang_df
+from wordmill.plans.corpus_reports import word_count_by_lang_df, word_count_per_file_df
 from wordmill.sources import files
 from wordmill.sources.tables import load
 from wordmill.workspace import stored
@@ -188,7 +188,11 @@ def one_character_apart(words: DataFrame, heads: DataFrame) -> DataFrame:
 
     Such words are equal once that character is left out, so equal strings are
     joined and words aren't compared with each other. Equal words don't match.
+    Words too long for every headword are left out first, as a word of n
+    characters becomes n strings.
     """
+    longest = heads.agg(F.max(F.length("headword"))).first()[0] or 0
+    words = words.where(F.length("word") <= longest + 1)
     fewer, fewer_heads = _one_character_less(words, "word"), _one_character_less(heads, "headword")
     replaced = fewer.join(fewer_heads, ["at", "rest"]).where("word != headword")
     longer = fewer.join(heads, F.col("rest") == F.col("headword"))
@@ -206,19 +210,27 @@ def fuzzy_headword_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concordance(lines: DataFrame, heads: DataFrame, width: int = 5) -> DataFrame:
-    """Every occurrence of a headword in ``lines`` with up to ``width`` tokens before and after it in its line."""
+    """Every occurrence of a headword in ``lines`` with up to ``width`` tokens before and after it in its line.
+
+    The headwords' places are found first; only these get their context.
+    ``lines`` has one row per path and line_offset.
+    """
     split = lines.select("path", "line_offset", tokens("line").alias("_tokens"))
-    each = split.select("*", F.posexplode("_tokens").alias("_at", "word"))
+    words = split.select("path", "line_offset", F.posexplode("_tokens").alias("_at", "word"))
+    found = words.join(heads.select(F.col("headword").alias("word")), "word", "left_semi")
+    places = found.groupBy("path", "line_offset").agg(F.collect_list("_at").alias("_places"))
+    each = split.join(places, ["path", "line_offset"]).select("path", "line_offset", "_tokens", F.explode("_places").alias("_at"))
     first = F.greatest(F.col("_at") - width, F.lit(0))
     before = F.array_join(F.slice("_tokens", first + 1, F.col("_at") - first), " ")
     after = F.array_join(F.slice("_tokens", F.col("_at") + 2, F.lit(width)), " ")
-    placed = each.select("word", "path", "line_offset", F.col("_at").cast("bigint").alias("token_pos"), before.alias("before"), after.alias("after"))
-    return placed.join(heads.select(F.col("headword").alias("word")), "word", "left_semi")
+    word = F.element_at("_tokens", F.col("_at") + 1)
+    return each.select(word.alias("word"), "path", "line_offset", F.col("_at").cast("bigint").alias("token_pos"), before.alias("before"), after.alias("after"))
 
 
 def concordance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the concordance of the corpus as a table in the order of its words, and returns the table's rows."""
-    found = concordance(files.lines(corpus_of(spark, data_dir)), _headwords(spark, data_dir))
+    lines = stored(files.lines(corpus_of(spark, data_dir)).select("path", "line_offset", "line"), "corpus_lines")
+    found = concordance(lines, _headwords(spark, data_dir))
     return stored(found.orderBy("word", "path", "line_offset", "token_pos"), "concordance")
 
 
@@ -275,23 +287,23 @@ SUGGESTIONS_PER_LANGUAGE = 3
 
 
 def translation_suggestions(spark: SparkSession, data_dir: str, per_language: int = SUGGESTIONS_PER_LANGUAGE) -> DataFrame:
-    """Candidate translations for the frequent qaa words that have no dictionary entry.
-
-    For each such word w and each other file language X, every word t of the
-    X files containing w is a candidate; its score is the Jaccard overlap of
-    the sets of X files containing w and containing t. The best
-    ``per_language`` candidates seen in at least two shared files are kept,
-    ranked by score, then shared files, then t. The word set is the hundred
-    most frequent untranslated words, so it is broadcast by construction.
-    """
-    from pyspark.sql import Window
-
-    from wordmill.plans.corpus_reports import word_count_per_file_df
-
+    """Candidate translations for the hundred most frequent qaa words that have no dictionary entry."""
     corpus = corpus_of(spark, data_dir)
-    wanted = untranslated_frequent_words(spark, data_dir).select(F.col("word").alias("w"))
     labelled = corpus.where(F.col("lang").isNotNull() & (F.col("lang") != "qaa"))
     per_file = word_count_per_file_df(labelled).select("path", "word").join(labelled.select("path", "lang"), "path")
+    return words_in_the_same_files(per_file, untranslated_frequent_words(spark, data_dir).select("word"), per_language)
+
+
+def words_in_the_same_files(per_file: DataFrame, wanted: DataFrame, per_language: int) -> DataFrame:
+    """For each wanted word w and language X, the words t found in the same X files.
+
+    ``per_file`` has one row per path, lang and word. The score of t is the
+    Jaccard overlap of the sets of X files containing w and containing t. The
+    best ``per_language`` candidates seen in at least two shared files are
+    kept, ranked by score, then shared files, then t. ``wanted`` is broadcast:
+    pass a short list.
+    """
+    wanted = wanted.select(F.col("word").alias("w"))
     holders = per_file.join(F.broadcast(wanted), per_file["word"] == wanted["w"]).select("path", "lang", "w")
     n_w = holders.groupBy("lang", "w").agg(F.count(F.lit(1)).alias("n_w"))
     df_t = per_file.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n_t"))
