@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm import brute
+from wordmill.llm import jaccard_join
 from wordmill.llm.chunk_dedup import LEAST_WORDS, PLACES, chunks_of, gear_hash, remove_repeated_passages
 from wordmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
-from wordmill.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
+from wordmill.llm.jaccard_join import keep_one_per_group, least_difference, near_duplicate_groups, set_marks
 
 
 def prose(r, n):
@@ -49,6 +50,34 @@ def test_a_text_and_its_shortened_copy_are_near_duplicates(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.near_groups(docs)
 
 
+def test_marks_never_overstate_a_difference():
+    r = np.random.default_rng(2)
+    for size in (1, 5, 31, 32, 33, 500, 5000):
+        both = r.integers(0, 2**63, size).astype(np.uint64)
+        for own in (0, 1, size // 8, size // 3, 3 * size):
+            x, y = np.concatenate([both, r.integers(0, 2**63, own).astype(np.uint64)]), both
+            assert own / 3 <= least_difference(set_marks(x), set_marks(y)) <= own or own > size
+
+
+def test_whole_sets_are_compared_for_likely_pairs_only(spark, monkeypatch):
+    r = random.Random(9)
+    shared = [prose(r, 60) for _ in range(40)]
+    # Each text shares half of its words with another one; one pair is similar.
+    docs = [(2 * i + k, f"{s} {prose(r, 60)}") for i, s in enumerate(shared) for k in range(2)] + [(900, shared[0]), (901, f"{shared[0]} end")]
+    compared = {}
+
+    def stored(df, name):
+        df = original(df, name)
+        compared[name] = compared.get(name, 0) + (df.count() if name == "candidate_sets" else 0)
+        return df
+
+    original = jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", stored)
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == brute.near_groups(docs)
+    assert compared["candidate_sets"] == 2
+
+
 def test_near_duplicates_of_repeated_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (0, "x")], "doc_id long, text string")
     found = [(r.doc_id, r.component_id) for r in near_duplicate_groups(df).collect()]

@@ -26,6 +26,9 @@ original, then between sets that are still in different components. Similar sets
 of nearly the same size meet in many columns, so the second product leaves out
 those where too few others follow: with columns in order of their number of sets,
 a similar pair already meets in an earlier, rarer one. Every link between components is found, so components are exact.
+
+Most pairs that meet are not similar. Each set has a short row of marks, from which follows
+a number of shingles in which two sets differ at least. Only the pairs that it leaves have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -63,30 +66,50 @@ def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(shingles.tobytes()) - 2**63
 
 
+def set_marks(shingles: np.ndarray) -> bytes:
+    """One bit for each of two to four times as many places as the set has shingles: whether an odd number of them falls there."""
+    places = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    at = (shingles & np.uint64(places - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=places) & 1 != 0).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """How many shingles at least are in one of two sets only, by their marks: each changes one bit."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        # With half as many places, a place and the one half the row further on become one.
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.count_nonzero(np.unpackbits(x ^ y)))
+
+
+_FACTS = pa.schema([("row", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()), ("marks", pa.binary()), ("shingle", pa.int64())])
+
+
 def _facts(width: int, share: float) -> Callable[[Batches], Batches]:
-    """Per document its set's digest and size; besides, shingles that many documents of this task have."""
-    schema = pa.schema([("row", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()), ("shingle", pa.int64())])
+    """Per document its set's digest, size and marks; besides, shingles that many documents of this task have."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(sets), return_counts=True)
         often = counts >= max(3, share * len(sets))
         none = pa.nulls(int(often.sum()), pa.int64())
-        return pa.record_batch([none, none, pa.array(counts[often], pa.int64()), pa.array(values[often].view(np.int64))], schema=schema)
+        return pa.record_batch([none, none, pa.array(counts[often], pa.int64()), pa.nulls(len(none), pa.binary()), pa.array(values[often].view(np.int64))], schema=_FACTS)
 
     def run(batches: Batches) -> Batches:
         held, size = [], 0
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, marks = [], [], []
             for s in shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
                 ids.append(_set_id(s) if len(s) else None)
+                marks.append(set_marks(s) if len(s) else None)
                 if len(s):
                     held.append(s)
                     size += len(s)
                 if size >= 2 * PACK_ENTRIES:
                     yield counted(held)
                     held, size = [], 0
-            yield pa.record_batch([batch.column("row"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(ids), pa.int64())], schema=schema)
+            columns = [batch.column("row"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.nulls(len(ids), pa.int64())]
+            yield pa.record_batch(columns, schema=_FACTS)
         if held:
             yield counted(held)
 
@@ -169,6 +192,14 @@ def _sets_of(width: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _may_be_similar(batches: Batches) -> Batches:
+    """The pairs whose sets may differ in so few shingles as they must."""
+    for batch in batches:
+        rows = zip(*(batch.column(name).to_pylist() for name in ("x", "y", "most_apart")), strict=True)
+        keep = [least_difference(x, y) <= most_apart for x, y, most_apart in rows]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _similar(t: Fraction) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -230,7 +261,11 @@ def _ids() -> list[Column]:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, t: Fraction) -> DataFrame:
-    """The pairs of set ids whose whole sets reach the similarity."""
+    """The pairs of set ids whose whole sets reach the similarity. ``rows`` has a row, the size and the marks of each set."""
+    for end, marks in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(rows.select(F.col("set_id").alias(end), F.col("n").alias(f"n{end}"), F.col("marks").alias(marks)), end)
+    most_apart = F.col("na") + F.col("nb") - 2 * _needed(t, F.col("na"), F.col("nb"))
+    pairs = pairs.select("a", "b", "x", "y", most_apart.alias("most_apart")).mapInArrow(_may_be_similar, "a long, b long")
     pairs = stored(pairs, "candidate_pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     wanted = stored(rows.join(wanted, "set_id").select("row"), "candidate_rows")
@@ -258,8 +293,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     t = Fraction(similarity)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", _row_key())
     ids = docs.select("doc_id", "row")
-    facts = stored(docs.select("row", "text").mapInArrow(_facts(width, frequent_share), "row long, set_id long, n long, shingle long"), "shingle_facts")
-    doc_facts = facts.where("row IS NOT NULL").select("row", "set_id", "n")
+    facts = stored(docs.select("row", "text").mapInArrow(_facts(width, frequent_share), "row long, set_id long, n long, marks binary, shingle long"), "shingle_facts")
+    doc_facts = facts.where("row IS NOT NULL").select("row", "set_id", "n", "marks")
     totals = doc_facts.agg(F.count("set_id").alias("docs"), F.sum("n").alias("entries")).first()
     # At most (mean set size / frequent_share) shingles, whatever the number of documents.
     often = (
@@ -276,7 +311,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: str = "0.
     # A set's entries come together once, for the removal of repeated ones and for their number.
     entries = stored(entries.repartition("set_id").distinct().withColumn("most", behind + F.count(one_row).over(of_set)), "entries")
 
-    rows = doc_facts.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row").alias("row"))
+    rows = doc_facts.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("marks").alias("marks"))
+    rows = stored(rows, "sets")
     own = (-F.col("most") / F.col("n")).alias("own")
     first = entries.groupBy("shingle").agg(F.min(F.struct(own, "set_id", "n", "most")).alias("y"))
     one = F.struct("set_id", "n", "most")
