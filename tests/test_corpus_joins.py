@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from wordmill.plans.corpus_reports import tf_idf
 from wordmill.plans.index_reports import index_consistency_check
 
 
@@ -24,3 +25,9 @@ def test_disagreements_are_found_without_a_broadcast(spark, data_dir):
     found = index_consistency_check(spark, data_dir)
     assert "Broadcast" not in plan_of(found)
     assert found.collect() == []
+
+
+def test_term_weights_are_joined_without_a_broadcast(spark, data_dir):
+    found = tf_idf(spark, data_dir)
+    assert "Broadcast" not in plan_of(found)
+    assert {(row.path, row.word, row.cnt, row.df) for row in found.collect()} == {("a/x", "two", 1, 2), ("a/y", "two", 1, 2)}

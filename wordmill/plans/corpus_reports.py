@@ -258,13 +258,14 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The per-file counts are checkpointed once; path totals, document
     frequencies and N are then read from them instead of decoding the corpus
-    again for every branch.
+    again for every branch. Spark estimates them by the size of the compressed
+    files, far too low, so the joins ask for a merge instead of a broadcast.
     """
     per_file = word_count_per_file_df(corpus_of(spark, data_dir)).checkpoint()
     totals = per_file.groupBy("path").agg(F.sum("cnt").alias("n_tokens"))
     dfreq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_paths = totals.count()
-    joined = per_file.join(totals, "path").join(dfreq, "word")
+    joined = per_file.join(totals.hint("merge"), "path").join(dfreq.hint("merge"), "word")
     tf = F.col("cnt") / F.col("n_tokens")
     idf = F.ln(F.lit(float(n_paths)) / F.col("df"))
     scored = joined.select("path", "word", "cnt", tf.alias("tf"), F.col("df").cast("bigint").alias("df"), idf.alias("idf"))
