@@ -5,7 +5,8 @@ import datetime
 import pytest
 
 from wordmill.plans.corpus_reports import tf_idf
-from wordmill.plans.index_reports import index_consistency_check
+from wordmill.plans.index_reports import index_consistency_check, misplaced_postings
+from wordmill.sources import files
 
 
 def plan_of(df) -> str:
@@ -31,3 +32,10 @@ def test_term_weights_are_joined_without_a_broadcast(spark, data_dir):
     found = tf_idf(spark, data_dir)
     assert "Broadcast" not in plan_of(found)
     assert {(row.path, row.word, row.cnt, row.df) for row in found.collect()} == {("a/x", "two", 1, 2), ("a/y", "two", 1, 2)}
+
+
+def test_misplaced_postings_are_found_without_a_broadcast(spark, data_dir):
+    postings = spark.createDataFrame([("k", "two", "x", 0, 0), ("l", "one", "x", 0, 0), ("m", "one", "z", 0, 0)], "row_key string, word string, filename string, line_offset long, token_pos long")
+    found = misplaced_postings(postings, files.corpus(spark.read.parquet(f"{data_dir}/text_files.parquet")))
+    assert "Broadcast" not in plan_of(found)
+    assert {(row.row_key, row.problem) for row in found.collect()} == {("l", "other_word"), ("m", "no_file")}
