@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from wordmill.plans.corpus_reports import tf_idf
-from wordmill.plans.index_reports import index_consistency_check, misplaced_postings
+from wordmill.plans.index_reports import index_consistency_check, misplaced_postings, stale_index_rows
 from wordmill.sources import files
 
 
@@ -39,3 +39,10 @@ def test_misplaced_postings_are_found_without_a_broadcast(spark, data_dir):
     found = misplaced_postings(postings, files.corpus(spark.read.parquet(f"{data_dir}/text_files.parquet")))
     assert "Broadcast" not in plan_of(found)
     assert {(row.row_key, row.problem) for row in found.collect()} == {("l", "other_word"), ("m", "no_file")}
+
+
+def test_stale_rows_are_found_without_a_broadcast_of_the_corpus(spark, data_dir):
+    found = stale_index_rows(spark, data_dir)
+    anti = [line for line in plan_of(found).splitlines() if "LeftAnti" in line]
+    assert anti and all("SortMergeJoin" in line for line in anti)
+    assert [(row.word, row.filename) for row in found.collect()] == [("one", "x")]
