@@ -62,6 +62,21 @@ def test_dedup_and_counts_across_a_restart(spark, tmp_path):
     assert len(rows) == 6
 
 
+def test_dedup_takes_the_earliest_of_a_batch_without_a_call_per_file(spark, tmp_path):
+    source, kept = tmp_path / "relay", str(tmp_path / "kept")
+    source.mkdir()
+    # made up for the test: lines of 50 files, each in three texts that arrive together, then once more
+    early = [(f"{i}.log", 70_000, line, at(0), at(minute)) for i in range(50) for line, minute in (("later", 9), ("tie b", 5), ("tie a", 5))]
+    write_wave(str(source), 0, early)
+    write_wave(str(source), 1, [("7.log", 70_000, "again", at(0), at(1))])
+    log_streams.run_dedup(spark, str(source), kept, str(tmp_path / "ck"))
+    rows = kept_lines(spark, kept).collect()
+    assert {r.path: (r.line, r.received_at, r.n_copies) for r in rows} == {f"{i}.log": ("tie a", at(5), 4 if i == 7 else 3) for i in range(50)}
+    assert len(rows) == 50
+    plan = log_streams.first_arrivals(log_streams.read_log_stream(spark, str(source)))._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "WithState" not in plan
+
+
 def test_windowed_counts_keep_late_lines(spark, tmp_path):
     source = tmp_path / "relay"
     source.mkdir()

@@ -3,14 +3,13 @@
 The relay delivers rows roughly in ``received_at`` order, with repeats and
 re-sent copies. Two stages keep each step exactly once:
 
-1. ``run_dedup`` keeps the first arrival of every ``(path, line_offset)``
-   with a keyed state in Spark's state store (one entry per 64 KiB stretch of
-   a file, holding the offsets already seen) and appends it, once, to a
-   Parquet table through the file sink (whose commit log makes the append
-   exactly once). Later copies only add to a copy count. An identity can
-   come back at any later time, so its state is kept for good; the session
-   uses the RocksDB state store, which keeps it on local disk and in the
-   checkpoint rather than in executor memory.
+1. ``run_dedup`` appends the first arrival of every ``(path, line_offset)``,
+   once, to a Parquet table through the file sink (whose commit log makes the
+   append exactly once). Spark's state store holds the identities seen so far.
+   An identity can come back at any later time, so its state is kept for good;
+   the session uses the RocksDB state store, which keeps it on local disk and in
+   the checkpoint rather than in executor memory. Besides, every arrival adds a
+   slim row to the table, from which copies are counted.
 2. Counting jobs read that table as a stream and maintain keyed result
    tables (:mod:`wordmill.streaming.maintained`).
 
@@ -21,10 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordmill.functions.text import tokens
 from wordmill.plans.log_reports import LATE_AFTER_SECONDS, delay_seconds
@@ -32,45 +30,16 @@ from wordmill.streaming.maintained import batch_sink, maintained_table
 
 LOG_SCHEMA = "path string, line_offset bigint, line string, written_at timestamp, received_at timestamp"
 KEPT_SCHEMA = LOG_SCHEMA + ", kind string, copies bigint"
-STATE_SCHEMA = "offsets array<bigint>"
-
-OFFSET_BUCKET_BITS = 16
-
-
-def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits the first arrival of each line identity once ('first'), later arrivals as copy counts ('copy').
-
-    The state key is (path, line_offset >> OFFSET_BUCKET_BITS) and the state is the
-    sorted offsets already emitted in that range, so one call handles every
-    line of a 64 KiB stretch of a file with vectorised pandas operations.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    seen = set(state.get[0]) if state.exists else set()
-    rows = rows.sort_values(["line_offset", "received_at", "line"], kind="stable")
-    copies = rows.groupby("line_offset", sort=False).size()
-    firsts = rows.drop_duplicates("line_offset", keep="first").set_index("line_offset", drop=False)
-    is_new = ~firsts["line_offset"].isin(seen)
-    new = firsts[is_new].copy()
-    if len(new):
-        new["kind"] = "first"
-        new["copies"] = copies.loc[new.index].to_numpy()
-        yield new[["path", "line_offset", "line", "written_at", "received_at", "kind", "copies"]].reset_index(drop=True)
-        state.update((sorted(seen.union(int(x) for x in new["line_offset"])),))
-    again = firsts[~is_new]
-    if len(again):
-        yield pd.DataFrame(
-            {
-                "path": again["path"].to_numpy(),
-                "line_offset": again["line_offset"].to_numpy(),
-                "line": None,
-                "written_at": pd.NaT,
-                "received_at": pd.NaT,
-                "kind": "copy",
-                "copies": copies.loc[again.index].to_numpy(),
-            }
-        )
+
+
+def _first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a micro-batch's rows of each line identity the one received first (ties: the smallest line). A task holds its share of the micro-batch."""
+    held = list(batches)
+    if held:
+        rows = pa.Table.from_batches(held).sort_by([("received_at", "ascending"), ("line", "ascending")])
+        numbered = rows.select(["path", "line_offset"]).append_column("at", pa.array(range(len(rows)), pa.int64()))
+        first = numbered.group_by(["path", "line_offset"]).aggregate([("at", "min")])["at_min"]
+        yield from rows.take(first).to_batches()
 
 
 def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -82,11 +51,13 @@ def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """First arrival per (path, line_offset) plus copy counts, as an append-only stream."""
-    bucketed = stream.withColumn("_bucket", F.shiftright(F.col("line_offset"), OFFSET_BUCKET_BITS))
-    return bucketed.groupBy("path", "_bucket").applyInPandasWithState(
-        _keep_first, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """First arrival per (path, line_offset), and a row of kind 'copy' for every arrival, as an append-only stream."""
+    identity = ["path", "line_offset"]
+    # Spark keeps any row of those that a micro-batch holds, so only the right one may reach it.
+    first = stream.repartition(*identity).mapInArrow(_first_in_batch, LOG_SCHEMA).dropDuplicates(identity)
+    first = first.withColumns({"kind": F.lit("first"), "copies": F.lit(0).cast("long")})
+    arrived = stream.select(*identity, F.lit("copy").alias("kind"), F.lit(1).cast("long").alias("copies"))
+    return first.unionByName(arrived, allowMissingColumns=True)
 
 
 def _finish(query, trigger_once: bool):
@@ -99,7 +70,7 @@ def _finish(query, trigger_once: bool):
 
 
 def run_dedup(spark: SparkSession, source: str, kept_dir: str, checkpoint: str, available_now: bool = True, files_per_trigger: int | None = 1):
-    """Stage 1: appends first arrivals (and copy counts) to the Parquet table ``kept_dir``."""
+    """Stage 1: appends first arrivals (and a slim row per arrival) to the Parquet table ``kept_dir``."""
     writer = first_arrivals(read_log_stream(spark, source, files_per_trigger)).writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", kept_dir).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
