@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from tests.llm import brute
 from wordmill.llm import jaccard_join
 from wordmill.llm.chunk_dedup import LEAST_WORDS, PLACES, chunks_of, gear_hash, remove_repeated_passages
 from wordmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
-from wordmill.llm.jaccard_join import keep_one_per_group, least_difference, near_duplicate_groups, set_marks
+from wordmill.llm.jaccard_join import _facts, keep_one_per_group, least_difference, near_duplicate_groups, set_marks
 
 
 def prose(r, n):
@@ -150,3 +151,14 @@ def test_the_rolling_hash_forgets_older_words():
     for value, rolled in zip(values.tolist(), gear_hash(values).tolist(), strict=True):
         stepwise = ((stepwise << 8) + value) % 2**64
         assert rolled == stepwise
+
+
+def test_sets_of_many_texts_take_little_memory():
+    # made up for the test: 2,000 texts of 300 words each, all different
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(300)) for i in range(2000)])
+    batch = pa.record_batch([pa.array(range(2000), pa.int64()), texts], names=["row", "text"])
+    tracemalloc.start()
+    found = sum(out.num_rows for out in _facts(5, 0.001)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2000 and peak < 80e6, peak

@@ -45,8 +45,8 @@ from wordmill.llm.shingles import shingle_sets
 from wordmill.operators.graph import connected_components
 from wordmill.workspace import stored
 
-#: Entries gathered in a task before they are packed, and aimed at in a block.
-PACK_ENTRIES = 2_000_000
+#: Entries gathered in a task before they are packed, and aimed at in a block. Packing takes about 100 bytes for each.
+PACK_ENTRIES = 500_000
 #: Up to so many keys go to every task instead of moving all texts to the keys.
 SENT_KEYS = 1_000_000
 #: A shingle that this share of all documents has is moved to the end of the order.

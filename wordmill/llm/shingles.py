@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed in one go; a longer text is hashed alone.
-CHUNK_BYTES = 2_000_000
+#: Bytes of text hashed in one go, which takes about 50 times as much memory; a longer text is hashed alone.
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
