@@ -161,4 +161,4 @@ def test_sets_of_many_texts_take_little_memory():
     found = sum(out.num_rows for out in _facts(5, 0.001)(iter([batch])))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert found == 2000 and peak < 80e6, peak
+    assert found == 2000 and peak < 50e6, peak
