@@ -8,6 +8,7 @@ import pytest
 
 from wordmill.streaming import logs as log_streams
 from wordmill.streaming.logs import kept_lines, read_table
+from wordmill.workspace import setting
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -106,3 +107,16 @@ def test_hourly_counts_take_lines_of_any_lateness(spark, tmp_path):
     assert got == {(at(0), "now"): 1, (at(60 * 24 * 400), "ahead"): 1, (at(-60 * 24 * 40), "now"): 1, (at(-60 * 24 * 40), "old"): 1}
     with pytest.raises(ValueError, match="another|own"):
         log_streams.run_windowed_counts(spark, kept, hourly, str(tmp_path / "ck3"))
+
+
+def test_state_is_on_disk_in_few_partitions_whatever_the_session_says(spark, tmp_path):
+    source = tmp_path / "relay"
+    source.mkdir()
+    write_wave(str(source), 0, WAVES[0])
+    store = "spark.sql.streaming.stateStore.providerClass"
+    with setting(spark, "spark.sql.shuffle.partitions", "40"), setting(spark, store, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        query = log_streams.run_dedup(spark, str(source), str(tmp_path / "kept"), str(tmp_path / "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    state = next(p for p in query.recentProgress if p.stateOperators).stateOperators[0]
+    assert state.numShufflePartitions == max(log_streams.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)

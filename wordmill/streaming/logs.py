@@ -7,7 +7,7 @@ re-sent copies. Two stages keep each step exactly once:
    once, to a Parquet table through the file sink (whose commit log makes the
    append exactly once). Spark's state store holds the identities seen so far.
    An identity can come back at any later time, so its state is kept for good;
-   the session uses the RocksDB state store, which keeps it on local disk and in
+   queries use the RocksDB state store, which keeps it on local disk and in
    the checkpoint rather than in executor memory. Besides, every arrival adds a
    slim row to the table, from which copies are counted.
 2. Counting jobs read that table as a stream and maintain keyed result
@@ -19,18 +19,29 @@ Both stages resume from their checkpoints after a stop at any point.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from wordmill.functions.text import tokens
 from wordmill.plans.log_reports import LATE_AFTER_SECONDS, delay_seconds
 from wordmill.streaming.maintained import batch_sink, maintained_table
+from wordmill.workspace import setting
 
 LOG_SCHEMA = "path string, line_offset bigint, line string, written_at timestamp, received_at timestamp"
 KEPT_SCHEMA = LOG_SCHEMA + ", kind string, copies bigint"
 
+#: State partitions of a new query on a small cluster, or on one whose executors haven't all come up yet.
+LEAST_STATE_PARTITIONS = 12
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A commit then writes the micro-batch's changes only, not whole files of the store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a micro-batch's rows of each line identity the one received first (ties: the smallest line). A task holds its share of the micro-batch."""
@@ -60,6 +71,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return first.unionByName(arrived, allowMissingColumns=True)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter):
+    """Starts a query with its state on disk, in about as many partitions as the cluster has cores.
+
+    Every micro-batch commits each state partition, however few rows it brings, so many small ones
+    take most of its time. A query that has a checkpoint goes on with the partitions and the store recorded there.
+    """
+    shuffle = "spark.sql.shuffle.partitions"
+    partitions = min(int(spark.conf.get(shuffle)), max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism))
+    with ExitStack() as settings:
+        for key, value in {**ROCKSDB, shuffle: str(partitions)}.items():
+            settings.enter_context(setting(spark, key, value))
+        return writer.start()
+
+
 def _finish(query, trigger_once: bool):
     if trigger_once:
         query.awaitTermination()
@@ -74,7 +99,7 @@ def run_dedup(spark: SparkSession, source: str, kept_dir: str, checkpoint: str,
     writer = first_arrivals(read_log_stream(spark, source, files_per_trigger)).writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", kept_dir).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), available_now)
+    return _finish(_start(spark, writer), available_now)
 
 
 def read_kept_stream(spark: SparkSession, kept_dir: str) -> DataFrame:
@@ -100,7 +125,7 @@ def run_update(
     writer = query_df.writeStream.outputMode("update").foreachBatch(batch_sink(spark, location, checkpoint, keys, build=build))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), available_now)
+    return _finish(_start(spark, writer), available_now)
 
 
 def run_word_counts(spark: SparkSession, kept_dir: str, counts_dir: str, checkpoint: str, available_now: bool = True):
@@ -136,7 +161,7 @@ def run_late_lines(spark: SparkSession, kept_dir: str, out_dir: str, checkpoint:
     writer = late.select("path", "line_offset", "written_at", "received_at", "delay_seconds").writeStream.format("parquet")
     writer = writer.option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), available_now)
+    return _finish(_start(spark, writer), available_now)
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
