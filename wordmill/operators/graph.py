@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wordmill.workspace import stored
+from wordmill.workspace import setting, stored
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
@@ -67,37 +67,41 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     ``edges`` has ``src``, ``dst`` and ``w`` with both directions present.
     score(a) = (1 - d) / N + d * sum_b w(a, b) / W(b) * score(b), where W(b)
     is b's total edge weight. Every node has at least one edge, so no mass
-    is lost. Edges are stored hash-partitioned by source and scores by node
-    with the same partition count, so each round shuffles only the summed
-    flows. Each round is one job: it checkpoints the new scores and, through
-    an observed metric, sums the L1 change on the way, so the lineage never
-    grows; the loop stops when the change falls below ``tol``.
+    is lost. Edges are stored hash-partitioned and sorted by source, scores by
+    node with the same partition count, so each round shuffles only the summed
+    flows. As the graph is undirected, Chebyshev's method applies: a round steps
+    a little beyond the formula's result, away from the scores before the last,
+    and far fewer rounds are needed. Each round is one job: it checkpoints the new
+    scores and, through an observed metric, sums the L1 change on the way, so the
+    lineage never grows; the loop stops when the change falls below ``tol``.
     """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("share"))
-    norm = norm.repartition(parts, "src").checkpoint()
-    nodes = out_weight.select(F.col("src").alias("node"), "_W")
-    n = nodes.count()
-    total = nodes.select(F.sum("_W")).first()[0]
-    # Start from the fixed point without teleportation (weight share) blended
-    # with the uniform teleport term: far closer to the answer than uniform.
-    start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_W") / F.lit(total)
-    scores = nodes.select("node", start.alias("score")).repartition(parts, "node").checkpoint()
-    for round_no in count():
-        flow = norm.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("share") * F.col("score")).alias("_in")
-        )
-        nxt = scores.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
-        )
-        change = Observation(f"pagerank-{round_no}")
-        nxt = nxt.observe(change, F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"))
-        nxt = nxt.repartition(parts, "node").checkpoint()
-        delta = change.get.get("delta")
-        scores = nxt.select("node", "score")
-        if delta is None or delta < tol:
-            break
-    return scores
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.repartition(parts, "src").checkpoint()
+    # Adaptive plans may change partitions between rounds, and then all edges would be shuffled again.
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        nodes = edges.groupBy("src").agg(F.sum("w").alias("_W")).withColumnRenamed("src", "node").checkpoint()
+        shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("share"))
+        shares = shares.repartition(parts, "src").sortWithinPartitions("src").checkpoint()
+        n, total = nodes.agg(F.count(F.lit(1)), F.sum("_W")).first()
+        # Start from the fixed point without teleportation (weight share) blended
+        # with the uniform teleport term: far closer to the answer than uniform.
+        start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_W") / F.lit(total)
+        scores = nodes.select("node", start.alias("score"), start.alias("_before")).repartition(parts, "node").sortWithinPartitions("node").checkpoint()
+        step = 1.0
+        for round_no in count():
+            flow = shares.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy("dst").agg(
+                F.sum(F.col("share") * F.col("score")).alias("_in")
+            )
+            by_formula = F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+            nxt = scores.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+                "node",
+                (F.col("_before") + F.lit(step) * (by_formula - F.col("_before"))).alias("score"),
+                F.col("score").alias("_before"),
+            )
+            change = Observation(f"pagerank-{round_no}")
+            scores = nxt.observe(change, F.sum(F.abs(F.col("score") - F.col("_before"))).alias("delta")).checkpoint()
+            delta = change.get.get("delta")
+            if delta is None or delta < tol:
+                return scores.select("node", "score")
+            step = 1 / (1 - damping**2 * step / (4 if round_no else 2))
